@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import integrity, lookups, metrics, relations
+from agora.operators import integrity, lookups, metrics, relations, threads
 from agora.sources.tables import load_tables
 
 # Parameters used when a job is run without arguments.
@@ -215,3 +215,29 @@ def integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return integrity.exact_duplicate_rows(load_tables(spark, root))
+
+
+def reply_depth(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_depth(load_tables(spark, root))
+
+
+def reply_ancestors(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_ancestors(load_tables(spark, root))
+
+
+def reply_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_cycles(load_tables(spark, root))
+
+
+def reply_descendant_counts(spark: SparkSession, root: str) -> DataFrame:
+    return threads.reply_descendant_counts(load_tables(spark, root))
+
+
+def question_thread_stats(spark: SparkSession, root: str) -> DataFrame:
+    return threads.question_thread_stats(load_tables(spark, root))
+
+
+def question_thread_view(
+    spark: SparkSession, root: str, k: int | None = DEFAULT_QUESTION
+) -> DataFrame:
+    return threads.question_thread_view(load_tables(spark, root), k)
