@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import integrity, lookups, metrics, relations, threads
-from agora.sources.tables import load_tables
+from agora.operators import insert_log, integrity, lookups, metrics, relations, threads
+from agora.plans import importer
+from agora.sources.tables import load_tables, read_insert_log
 
 # Parameters used when a job is run without arguments.
 DEFAULT_QUESTION = 7
@@ -21,6 +22,7 @@ DEFAULT_LIKE = 7
 DEFAULT_FOLLOW = 7
 DEFAULT_NAME = ("Дота", "Dellenañlis")
 DEFAULT_TOP_N = 10
+DEFAULT_LIKE_BATCH = 7
 
 
 def load_forum_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -241,3 +243,29 @@ def question_thread_view(
     spark: SparkSession, root: str, k: int | None = DEFAULT_QUESTION
 ) -> DataFrame:
     return threads.question_thread_view(load_tables(spark, root), k)
+
+
+def duplicate_batch_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return insert_log.duplicate_batch_deliveries(read_insert_log(spark, root))
+
+
+def late_batches(spark: SparkSession, root: str) -> DataFrame:
+    return insert_log.late_batches(read_insert_log(spark, root))
+
+
+def hourly_insert_counts(spark: SparkSession, root: str) -> DataFrame:
+    return insert_log.hourly_insert_counts(read_insert_log(spark, root))
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids the logged like rows take when appended after the stored likes."""
+    t = load_tables(spark, root)
+    return insert_log.assign_like_ids(t.questions_like, read_insert_log(spark, root))
+
+
+def import_insert_batches(spark: SparkSession, root: str) -> DataFrame:
+    return importer.import_insert_batches(spark, root)
+
+
+def append_rows(spark: SparkSession, root: str, batch_id: int = DEFAULT_LIKE_BATCH) -> DataFrame:
+    return importer.append_like_batch(spark, root, batch_id)

@@ -3,14 +3,16 @@
 Jobs that write tables, keep streaming progress or cut lineage use the
 folder named by ``spark.checkpoint.dir`` (or set with
 ``SparkContext.setCheckpointDir``), which on a cluster is shared storage that
-survives the loss of any executor.  No job falls back to a machine-local
-temporary folder.
+survives the loss of any executor.  On a cluster no job falls back to a
+machine-local temporary folder; only a ``local[...]`` session without a
+setting gets a fresh folder of its own.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
             value = spark.sparkContext.getCheckpointDir()
         except Exception:  # Spark Connect sessions have no SparkContext
             value = None
+    if not value and _runs_on_one_machine(spark):
+        # A single-machine session has no shared storage to name; a fresh
+        # folder of its own serves, and is recorded on the session.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="agora-"))
+        value = spark.sparkContext.getCheckpointDir()
     if not value:
         raise NoSharedFolder(
             "set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder"
@@ -34,6 +41,13 @@ def shared_folder(spark: SparkSession) -> str:
     return str(value)
 
 
+def _runs_on_one_machine(spark: SparkSession) -> bool:
+    try:
+        return spark.sparkContext.master.startswith("local")
+    except Exception:
+        return False
+
+
 def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
     """A stable folder for one job's state and output, keyed by its inputs.
 
