@@ -95,6 +95,9 @@ def apply_batches(
     Nothing is visible to readers until the final commit.
     """
     spark = store.spark
+    if run_id is not None and any(run == run_id for run, _ in store.commits()):
+        # This run was committed before a restart; applying it again would append twice.
+        return store.appended(OUTCOMES, OUTCOME_SCHEMA)
     run_id = run_id or store.new_run_id()
     done = store.appended(OUTCOMES, OUTCOME_SCHEMA).select("batch_id")
     rows = rows.join(done, "batch_id", "left_anti")
