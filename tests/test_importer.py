@@ -95,3 +95,19 @@ def test_append_like_batch(spark):
         assert ids == list(range(stored[1] + 1, stored[1] + n_new + 1))
     # Appending the same batch again changes nothing.
     assert importer.append_like_batch(spark, root, 7, folder).count() == stored[0] + n_new
+
+
+def test_refresh_like_counts(spark):
+    from agora.operators import metrics
+    from agora.plans import refresh
+    from agora.sources.store import ForumStore
+    from conftest import rows_of_spark
+
+    root = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="refresh-")
+    got = refresh.refresh_like_counts(spark, root, folder)
+    after = ForumStore(spark, root, os.path.join(folder, "store")).tables()
+    want = metrics.num_likes(after)
+    assert rows_of_spark(got) == rows_of_spark(want)
+    # A second refresh finds every import run merged and changes nothing.
+    assert rows_of_spark(refresh.refresh_like_counts(spark, root, folder)) == rows_of_spark(want)
