@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import insert_log, integrity, lookups, metrics, relations, threads
+from agora.operators import insert_log, integrity, lookups, metrics, relations, similarity, threads
 from agora.plans import importer
 from agora.sources.tables import load_tables, read_insert_log
 
@@ -269,3 +269,15 @@ def import_insert_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def append_rows(spark: SparkSession, root: str, batch_id: int = DEFAULT_LIKE_BATCH) -> DataFrame:
     return importer.append_like_batch(spark, root, batch_id)
+
+
+def co_liked_question_pairs(spark: SparkSession, root: str, m: int = 20) -> DataFrame:
+    return similarity.co_liked_question_pairs(load_tables(spark, root).questions_like, m)
+
+
+def approx_liker_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.similar_liker_sets(load_tables(spark, root).questions_like)
+
+
+def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return similarity.near_duplicate_titles(load_tables(spark, root).questions)
