@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agora.operators import insert_log, integrity, lookups, metrics, relations, similarity, threads
+from agora.operators import (
+    insert_log,
+    integrity,
+    lookups,
+    metrics,
+    relations,
+    similarity,
+    sketches,
+    threads,
+)
 from agora.plans import importer
 from agora.sources.tables import load_tables, read_insert_log
 
@@ -281,3 +290,19 @@ def approx_liker_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
     return similarity.near_duplicate_titles(load_tables(spark, root).questions)
+
+
+def approx_distinct_likers(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_likers(load_tables(spark, root))
+
+
+def approx_like_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_like_count_quantiles(load_tables(spark, root))
+
+
+def approx_heavy_liked_questions(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_heavy_liked_questions(load_tables(spark, root))
+
+
+def approx_distinct_title_karma(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_title_karma(load_tables(spark, root))
