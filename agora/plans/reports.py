@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import (
+    graph,
     insert_log,
     integrity,
     lookups,
@@ -306,3 +307,11 @@ def approx_heavy_liked_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_title_karma(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_distinct_title_karma(load_tables(spark, root))
+
+
+def user_like_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.user_like_components(load_tables(spark, root))
+
+
+def author_like_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return graph.author_like_pagerank(load_tables(spark, root))
