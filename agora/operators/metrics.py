@@ -624,3 +624,25 @@ SELECT c.id AS reply_id, c.subject_question_id AS question_id, p.id AS parent_id
 FROM replies c JOIN replies p ON p.id = c.parent_reply
 WHERE p.subject_question_id <> c.subject_question_id
 """
+
+
+def name_variants(t: ForumTables) -> DataFrame:
+    """Names that differ only in case, white space or Unicode form.
+
+    Exact lookups treat such spellings as different people; this groups
+    them by their normalized form and reports the groups with two or more
+    exact spellings.
+    """
+    from agora.functions.text import with_normalized
+
+    users = t.users.where(F.col("fname").isNotNull() & F.col("lname").isNotNull())
+    users = with_normalized(users, "fname", "norm_fname")
+    users = with_normalized(users, "lname", "norm_lname")
+    return (
+        users.groupBy("norm_fname", "norm_lname")
+        .agg(
+            F.count_distinct("fname", "lname").alias("n_variants"),
+            F.count_distinct("id").alias("n_users"),
+        )
+        .where(F.col("n_variants") >= 2)
+    )

@@ -315,3 +315,7 @@ def user_like_components(spark: SparkSession, root: str) -> DataFrame:
 
 def author_like_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_like_pagerank(load_tables(spark, root))
+
+
+def name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.name_variants(load_tables(spark, root))
