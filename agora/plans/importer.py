@@ -30,7 +30,7 @@ from agora.functions.ranking import number_rows
 from agora.operators.insert_log import batch_rows, max_id
 from agora.sources.storage import cut_lineage, job_folder
 from agora.sources.store import ForumStore
-from agora.sources.tables import FORUM_SCHEMAS, FORUM_TABLES, REQUIRED_COLUMNS, read_insert_log
+from agora.sources.tables import FORUM_TABLES, REQUIRED_COLUMNS, read_insert_log
 
 # References a logged row may hold, per target table: (column, referenced table).
 LOG_REFERENCES: dict[str, tuple[tuple[str, str], ...]] = {
@@ -160,25 +160,31 @@ def apply_batches(
 
     accepted = status.where(F.col("status") == "accepted").select("batch_id")
     new_rows = rows.join(accepted, "batch_id", "left_semi")
-    written: list[str] = []
-    numbered_parts = []
+    # One distributed numbering over all tables; each table then starts after its own top.
+    numbered = number_rows(
+        new_rows,
+        [F.col("target_table").asc()] + [F.col(c).asc() for c in order] + [F.col("seq").asc()],
+        "pos",
+    )
+    starts = numbered.groupBy("target_table").agg(F.min("pos").alias("first_pos"))
+    top_of_table = F.lit(None).cast("long")
     for name in FORUM_TABLES:
-        part = new_rows.where(F.col("target_table") == name)
-        numbered = number_rows(part, [F.col(c).asc() for c in order] + [F.col("seq").asc()], "pos")
-        numbered = numbered.withColumn("id", (F.lit(top[name]) + F.col("pos")).cast("long"))
-        numbered = cut_lineage(numbered)
-        if numbered.limit(1).count() == 0:
-            continue
-        store.write_part(name, run_id, numbered.select(*FORUM_SCHEMAS[name].fieldNames()))
-        written.append(name)
-        numbered_parts.append(numbered.select("batch_id", "id"))
-
-    if numbered_parts:
-        ranges = _union(numbered_parts).groupBy("batch_id").agg(
-            F.min("id").alias("first_id"), F.max("id").alias("last_id")
+        top_of_table = F.when(F.col("target_table") == name, F.lit(top[name])).otherwise(
+            top_of_table
         )
-    else:
-        ranges = spark.createDataFrame([], "batch_id bigint, first_id bigint, last_id bigint")
+    # At most five rows, one per table.
+    numbered = numbered.join(F.broadcast(starts), "target_table").withColumn(
+        "id", (top_of_table + F.col("pos") - F.col("first_pos") + 1).cast("long")
+    )
+    numbered = cut_lineage(numbered.drop("pos", "first_pos"))
+    written = sorted(
+        r["target_table"] for r in numbered.select("target_table").distinct().collect()
+    )
+    if written:
+        store.write_parts(run_id, numbered, "target_table")
+    ranges = numbered.groupBy("batch_id").agg(
+        F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    )
     outcomes = status.join(ranges, "batch_id", "left").select(
         "batch_id",
         "target_table",

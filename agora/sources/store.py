@@ -44,7 +44,7 @@ class ForumStore:
         return os.path.join(self.folder, "commits")
 
     def part_path(self, name: str, run_id: str) -> str:
-        return os.path.join(self.folder, "parts", name, f"run={run_id}")
+        return os.path.join(self.folder, "parts", f"run={run_id}", f"table={name}")
 
     def new_run_id(self) -> str:
         return uuid.uuid4().hex
@@ -85,6 +85,16 @@ class ForumStore:
     def write_part(self, name: str, run_id: str, rows: DataFrame) -> None:
         rows.write.mode("overwrite").parquet(self.part_path(name, run_id))
 
+    def write_parts(self, run_id: str, rows: DataFrame, table_column: str) -> None:
+        """Write rows for several tables in one pass, split by ``table_column``.
+
+        Each table's part holds the union of columns; readers select the
+        table's own columns by its schema.
+        """
+        rows.withColumnRenamed(table_column, "table").write.mode("overwrite").partitionBy(
+            "table"
+        ).parquet(os.path.join(self.folder, "parts", f"run={run_id}"))
+
     def commit(self, run_id: str, tables: list[str]) -> None:
         """Make the parts of ``run_id`` visible; the only step that publishes rows."""
         record = self.spark.createDataFrame(
