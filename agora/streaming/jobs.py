@@ -226,3 +226,35 @@ def stream_import_batches(spark: SparkSession, root: str, folder: str | None = N
 
     _run(log, folder, handle, mode="append")
     return store.appended(OUTCOMES, OUTCOME_SCHEMA)
+
+
+STREAM_NUM_LIKES_SQL = """
+SELECT l.question_id, COUNT(*) AS num_likes
+FROM questions_like l JOIN users u ON u.id = l.user_id
+GROUP BY l.question_id
+"""
+
+STREAM_NUM_FOLLOWS_SQL = """
+SELECT questions_id AS question_id, COUNT(*) AS num_follows FROM question_follows GROUP BY 1
+"""
+
+STREAM_REPLY_COUNTS_SQL = """
+SELECT subject_question_id AS question_id, COUNT(*) AS num_replies,
+       COUNT(*) FILTER (WHERE parent_reply IS NULL) AS num_top_level
+FROM replies GROUP BY 1
+"""
+
+STREAM_MOST_LIKED_SQL = """
+SELECT q.id, CAST(l.n * q.copies AS BIGINT) AS num_likes
+FROM (SELECT question_id, COUNT(*) AS n FROM questions_like GROUP BY 1) l
+JOIN (SELECT id, COUNT(*) AS copies FROM questions GROUP BY id) q ON q.id = l.question_id
+ORDER BY num_likes DESC, q.id
+LIMIT {n}
+"""
+
+STREAM_DEDUP_INSERTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY batch_id, seq ORDER BY arrived_at) AS rn
+  FROM insert_batches) x
+WHERE rn = 1
+"""
