@@ -17,10 +17,18 @@ TOP_N_IN_ONE_TASK = 100_000
 
 
 def top_n(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    """The first ``n`` rows of ``df`` in ``order``; ``n < 0`` keeps all rows, sorted."""
+    """The first ``n`` rows of ``df`` in ``order``; ``n < 0`` keeps all rows, sorted.
+
+    A modest ``n`` keeps ``n`` rows per task; a very large one would make
+    every task hold that many, so it numbers the rows instead and keeps the
+    first ``n`` (``order`` must then be a total order).
+    """
     if n < 0:
         return df.orderBy(*order)
-    return df.orderBy(*order).limit(n)
+    if n <= TOP_N_IN_ONE_TASK:
+        return df.orderBy(*order).limit(n)
+    numbered = number_rows(df, order, "__rn")
+    return numbered.where(F.col("__rn") <= n).drop("__rn").orderBy(*order)
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "rn") -> DataFrame:

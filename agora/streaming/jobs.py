@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agora.functions.ranking import top_n
 from agora.operators.insert_log import batch_rows
 from agora.plans.importer import OUTCOME_SCHEMA, OUTCOMES, apply_batches
 from agora.sources.changelog import ChangelogTable
@@ -147,7 +148,7 @@ def stream_most_liked(
         else:
             old = board.snapshot(before=bid)
             kept = old.join(changed.select("id"), "id", "left_anti")
-            new_board = kept.unionByName(changed.select("id", "num_likes")).orderBy(*order).limit(n)
+            new_board = top_n(kept.unionByName(changed.select("id", "num_likes")), order, n)
         board.write(bid, new_board)
 
     _run(running, folder, handle)
