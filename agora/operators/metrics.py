@@ -38,17 +38,17 @@ def _likes_per_question(t: ForumTables) -> DataFrame:
 def user_checked_likes(t: ForumTables) -> DataFrame:
     """Per question_id, pairs of a like and a users row of its liker: ``(qid, n)``.
 
-    Likes are first counted per (question, user) so repeats shrink before the
-    join, and users are counted per id so a repeated id multiplies exactly.
+    Users are counted per id, so a repeated id multiplies exactly and the
+    join keeps one row per like; the count per question is then combined
+    map-side, so the likes table is shuffled at most once (by liker, when
+    the users side is too large to broadcast).
     """
-    pairs = t.questions_like.groupBy("question_id", "user_id").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    likes = t.questions_like.select("question_id", "user_id")
     users = _rows_per_id(t.users, "uid", "u")
     return (
-        pairs.join(users, pairs["user_id"] == users["uid"])
+        likes.join(users, likes["user_id"] == users["uid"])
         .groupBy(F.col("question_id").alias("qid"))
-        .agg(F.sum(F.col("c") * F.col("u")).alias("n"))
+        .agg(F.sum("u").alias("n"))
     )
 
 
