@@ -214,7 +214,7 @@ def top_question_per_author(t: ForumTables) -> DataFrame:
     """Each author's most liked question (smallest id among ties), unliked ones included."""
     likes = _likes_per_question(t)
     authored = (
-        t.questions.where(F.col("associated_author").isNotNull())
+        t.questions.where(F.col("associated_author").isNotNull() & F.col("id").isNotNull())
         .select("associated_author", "id")
         .distinct()
     )
