@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.sources.storage import cut_lineage
+
 # Above this many rows a top-n is numbered with the distributed method.
 TOP_N_IN_ONE_TASK = 100_000
 
@@ -36,15 +38,21 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rn") -> DataFra
 
     ``order`` must be a total order (end with a unique key).  The sort range
     partitions the rows; each partition is numbered on its own and shifted by
-    the number of rows in earlier partitions.  Only one row per partition
-    crosses the network for the offsets.
+    the number of rows in earlier partitions.  Only one number per partition
+    is read back to compute the offsets.
     """
-    sorted_df = df.orderBy(*order).withColumn("__part", F.spark_partition_id())
-    sizes = sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__offset"),
+    spark = df.sparkSession
+    # Materialized once, so the sizes and the numbering see the same partitions.
+    sorted_df = cut_lineage(df.orderBy(*order).withColumn("__part", F.spark_partition_id()))
+    sizes = sorted(
+        (r["__part"], r["__n"])
+        for r in sorted_df.groupBy("__part").agg(F.count(F.lit(1)).alias("__n")).collect()
     )
+    running, rows = 0, []
+    for part, size in sizes:
+        rows.append((part, running))
+        running += size
+    offsets = spark.createDataFrame(rows, "__part int, __offset long")
     local = sorted_df.withColumn(
         "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order))
     )

@@ -275,3 +275,48 @@ def append_like_batch(
     )
     apply_batches(store, rows, ["batch_id"])
     return store.table("questions_like")
+
+
+def append_rows(
+    store: ForumStore, table: str, rows: DataFrame, order_by: str, run_id: str | None = None
+) -> DataFrame:
+    """Append ``rows`` (without ids) to ``table`` as one batch, or write nothing.
+
+    Rows are numbered after the table's largest id in ``order_by`` order (a
+    unique, non-null column of ``rows``).  The batch is rejected if a
+    required value is missing or a reference matches no row; a reply may
+    name as parent a reply of the same batch with a smaller position, as
+    sequential inserts allow.  Returns the table as it stands afterwards.
+    """
+    spark = store.spark
+    current = store.tables()
+    top = max_id(current.table(table))
+    numbered = assign_ids_after(current.table(table), rows, order_by)
+    problems = []
+    for column in REQUIRED_COLUMNS[table]:
+        problems.append(numbered.where(F.col(column).isNull()).select(F.lit(1).alias("bad")))
+    for column, parent in LOG_REFERENCES[table]:
+        targets = current.table(parent).select(F.col("id").alias("__t"))
+        if parent == table:
+            # Earlier rows of this batch may be referenced, as sequential inserts see them.
+            own = numbered.select(F.col("id").alias("__t"))
+            targets = targets.union(own)
+        refs = numbered.where(F.col(column).isNotNull()).select("id", column)
+        missing = refs.join(targets, refs[column] == targets["__t"], "left_anti")
+        if parent == table:
+            later = refs.where((F.col(column) > top) & (F.col(column) > F.col("id")))
+            missing = missing.unionByName(later)
+        problems.append(missing.select(F.lit(1).alias("bad")))
+    if _union(problems).limit(1).count() > 0:
+        return current.table(table)
+    run_id = run_id or store.new_run_id()
+    store.write_parts(run_id, numbered.withColumn("__table", F.lit(table)), "__table")
+    store.commit(run_id, [table])
+    return store.table(table)
+
+
+def assign_ids_after(existing: DataFrame, rows: DataFrame, order_by: str) -> DataFrame:
+    """``rows`` with ``id`` = largest existing id + 1, 2, ... in ``order_by`` order."""
+    from agora.operators.insert_log import assign_ids
+
+    return assign_ids(rows, max_id(existing), [order_by]).drop(order_by)

@@ -111,3 +111,48 @@ def test_refresh_like_counts(spark):
     assert rows_of_spark(got) == rows_of_spark(want)
     # A second refresh finds every import run merged and changes nothing.
     assert rows_of_spark(refresh.refresh_like_counts(spark, root, folder)) == rows_of_spark(want)
+
+
+def test_append_rows_general(spark):
+    from agora.plans.importer import append_rows
+    from agora.sources.store import ForumStore
+    from agora.sources.tables import tables_from_rows
+
+    folder = tempfile.mkdtemp(prefix="seed-")
+    base = os.path.join(folder, "base")
+    # Made-up starting tables: two users and one question.
+    t = tables_from_rows(spark, {"users": [(1, "Ann", "Lee"), (2, "Bo", "Ng")],
+                                 "questions": [(1, "How?", "Help", 1)]})
+    for name in FORUM_TABLES:
+        t.table(name).write.parquet(os.path.join(base, f"{name}.parquet"))
+    store = ForumStore(spark, base, os.path.join(folder, "store"))
+    replies = spark.createDataFrame(
+        [(1, 1, None, 2, "root"), (2, 1, 1, 1, "child of the first new reply")],
+        "k int, subject_question_id bigint, parent_reply bigint, writer bigint, body string",
+    )
+    after = append_rows(store, "replies", replies, "k")
+    got = sorted(tuple(r) for r in after.collect())
+    assert got == [(1, 1, None, 2, "root"), (2, 1, 1, 1, "child of the first new reply")]
+    # A missing user, or a parent that only comes later in the batch, refuses the whole batch.
+    for bad_rows in (
+        [(1, 1, None, 99, "missing writer"), (2, 1, None, 1, "fine")],
+        [(1, 1, 4, 1, "parent comes later"), (2, 1, None, 1, "fine")],
+    ):
+        bad = spark.createDataFrame(
+            bad_rows, "k int, subject_question_id bigint, parent_reply bigint, writer bigint, body string"
+        )
+        assert append_rows(store, "replies", bad, "k").count() == 2
+
+
+def test_assign_ids_ignores_partitioning(spark):
+    from agora.operators.insert_log import assign_like_ids
+    from agora.sources.tables import load_tables, read_insert_log
+
+    root = data_dir("sf0.001")
+    t = load_tables(spark, root)
+    log = read_insert_log(spark, root)
+    a = sorted(tuple(r) for r in assign_like_ids(t.questions_like, log).collect())
+    b = sorted(tuple(r) for r in assign_like_ids(t.questions_like.repartition(7), log.repartition(5, "seq")).collect())
+    assert a == b
+    ids = sorted(r[2] for r in a)
+    assert ids == list(range(ids[0], ids[0] + len(ids)))
