@@ -100,3 +100,13 @@ def test_top_n_is_a_prefix(t):
         assert b[: len(a)] == a
     assert metrics.most_liked(t, 0).count() == 0
     assert metrics.most_liked(t, -1).count() == metrics.most_liked(t, 10**9).count()
+
+
+def test_big_sets_give_the_same_pairs(spark, t):
+    from agora.operators.similarity import set_similarity_pairs
+
+    members = t.questions_like.select(F.col("question_id").alias("s"), F.col("user_id").alias("e"))
+    for kw in ({"min_overlap": 5}, {"min_jaccard": 0.3}):
+        usual = rows_of_spark(set_similarity_pairs(members, **kw))
+        split = rows_of_spark(set_similarity_pairs(members, big_set=20, block=3, **kw))
+        assert usual and usual == split
