@@ -646,3 +646,35 @@ def name_variants(t: ForumTables) -> DataFrame:
         )
         .where(F.col("n_variants") >= 2)
     )
+
+
+def unanswered_questions(t: ForumTables) -> DataFrame:
+    """Questions that no stored reply answers, with their author and like count.
+
+    ``(question_id, associated_author, num_likes)``; the like count is the
+    stored likes of the id, as in the leaderboards.  One row per distinct
+    question id; when copies disagree on the author, the smallest is shown.
+    """
+    ids = t.questions.groupBy(F.col("id").alias("question_id")).agg(
+        F.min("associated_author").alias("associated_author")
+    ).where(F.col("question_id").isNotNull())
+    replied = t.replies.select(F.col("subject_question_id").alias("q"))
+    open_questions = ids.join(replied, ids["question_id"] == replied["q"], "left_anti")
+    likes = _likes_per_question(t)
+    return open_questions.join(likes, open_questions["question_id"] == likes["qid"], "left").select(
+        "question_id",
+        "associated_author",
+        F.coalesce(F.col("n_likes"), F.lit(0)).cast("long").alias("num_likes"),
+    )
+
+
+UNANSWERED_QUESTIONS_SQL = """
+SELECT q.id AS question_id, MIN(q.associated_author) AS associated_author,
+       CAST(COALESCE(MIN(l.n), 0) AS BIGINT) AS num_likes
+FROM questions q
+LEFT JOIN (SELECT question_id, COUNT(*) AS n FROM questions_like GROUP BY 1) l
+  ON l.question_id = q.id
+WHERE q.id IS NOT NULL
+  AND q.id NOT IN (SELECT subject_question_id FROM replies WHERE subject_question_id IS NOT NULL)
+GROUP BY q.id
+"""

@@ -203,3 +203,23 @@ def question_thread_view(t: ForumTables, question: Any) -> DataFrame:
             "reply_id", "parent_reply", "depth", "chain", "writer", "writer_fname", "writer_lname"
         )
     )
+
+
+def question_thread_order(t: ForumTables) -> DataFrame:
+    """Display order of every rooted reply: ``(question_id, reply_id, depth, thread_path)``.
+
+    ``thread_path`` lists the ids from the top-level reply down to the reply
+    itself, so sorting by it puts each parent before its children and
+    siblings by id, which is the order a thread page shows.  Replies whose
+    chain is missing or loops have no place in a thread and are left out.
+    """
+    walks = reply_walks(t).where(F.col("chain") == "root")
+    replies = t.replies.select(
+        F.col("id").alias("reply_id"), F.col("subject_question_id").alias("question_id")
+    )
+    return replies.join(walks, replies["reply_id"] == walks["id"]).select(
+        "question_id",
+        "reply_id",
+        "depth",
+        F.concat(F.reverse("ancestors"), F.array(F.col("reply_id"))).alias("thread_path"),
+    )

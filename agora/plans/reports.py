@@ -319,3 +319,11 @@ def author_like_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def name_variants(spark: SparkSession, root: str) -> DataFrame:
     return metrics.name_variants(load_tables(spark, root))
+
+
+def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
+    return metrics.unanswered_questions(load_tables(spark, root))
+
+
+def question_thread_order(spark: SparkSession, root: str) -> DataFrame:
+    return threads.question_thread_order(load_tables(spark, root))

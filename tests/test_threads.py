@@ -118,3 +118,18 @@ def test_thread_stats_and_view(spark):
 def test_reports_run(spark):
     root = data_dir("sf0.001")
     assert reports.question_thread_stats(spark, root).count() > 0
+
+
+def test_thread_order(spark):
+    t = tables_from_rows(spark, {"replies": ODD_REPLIES})
+    want = brute_walks(ODD_REPLIES)
+    rows = threads.question_thread_order(t).collect()
+    got = {r["reply_id"]: list(r["thread_path"]) for r in rows}
+    expected = {rid: list(reversed(v[3])) + [rid] for rid, v in want.items() if v[0] == "root"}
+    assert got == expected
+    # Sorting by the path puts every parent before its children.
+    order = [r["reply_id"] for r in sorted(rows, key=lambda r: list(r["thread_path"]))]
+    parent = {r[0]: r[2] for r in ODD_REPLIES}
+    for rid in order:
+        if parent[rid] is not None:
+            assert order.index(parent[rid]) < order.index(rid)
