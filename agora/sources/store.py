@@ -36,6 +36,7 @@ class ForumStore:
         self.spark = spark
         self.root = root
         self.folder = folder
+        self._commits: list[tuple[str, list[str]]] | None = None
         # An empty write creates the commit table, so readers never meet a missing path.
         spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").json(self._commits_path())
 
@@ -51,9 +52,15 @@ class ForumStore:
 
     # Reading --------------------------------------------------------------
     def commits(self) -> list[tuple[str, list[str]]]:
-        """Committed runs and the tables each appended to (one entry per run)."""
-        rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path()).collect()
-        return [(r["run_id"], list(r["tables"] or [])) for r in rows]
+        """Committed runs and the tables each appended to (one entry per run).
+
+        Read once per store object and refreshed by its own commits; a store
+        has a single writer, so nothing else adds runs meanwhile.
+        """
+        if self._commits is None:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path()).collect()
+            self._commits = [(r["run_id"], list(r["tables"] or [])) for r in rows]
+        return list(self._commits)
 
     def parts(self, name: str) -> list[str]:
         return [self.part_path(name, run) for run, tables in self.commits() if name in tables]
@@ -101,3 +108,4 @@ class ForumStore:
             [(run_id, tables)], "run_id string, tables array<string>"
         ).withColumn("committed_at", F.current_timestamp())
         record.coalesce(1).write.mode("append").json(self._commits_path())
+        self._commits = None
