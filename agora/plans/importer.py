@@ -130,7 +130,6 @@ def apply_batches(
         .when((F.col("v") <= top_col) | (F.col("v") > room_col), F.lit("bad"))
         .otherwise(F.lit("pending")),
     ).select("batch_id", "seq", "ref_table", "v", "ref_state")
-    refs = cut_lineage(refs)
 
     batch_order = rows.groupBy("batch_id").agg(
         F.min("target_table").alias("target_table"),
@@ -138,7 +137,7 @@ def apply_batches(
         *[F.min(c).alias(c) for c in order if c != "batch_id"],
     )
     missing = _row_checks(rows).groupBy("batch_id").agg(F.max("missing").alias("missing"))
-    batches = cut_lineage(batch_order.join(missing, "batch_id"))
+    batches = batch_order.join(missing, "batch_id")
 
     def statuses(refs: DataFrame) -> DataFrame:
         per_batch = refs.groupBy("batch_id").agg(
