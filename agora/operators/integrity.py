@@ -24,15 +24,18 @@ def check_not_null(t: ForumTables) -> DataFrame:
     """One row per stored row and required column holding a null."""
     frames = []
     for table, columns in REQUIRED_COLUMNS.items():
-        df = t.table(table)
-        for column in columns:
-            frames.append(
-                df.where(F.col(column).isNull()).select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.col("id").cast("long").alias("id"),
-                )
+        # One scan per table: each row lists the required columns it lacks.
+        lacking = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+        frames.append(
+            t.table(table)
+            .where(F.exists(lacking, lambda c: c.isNotNull()))
+            .select(
+                F.lit(table).alias("table_name"),
+                F.explode(lacking).alias("column_name"),
+                F.col("id").cast("long").alias("id"),
             )
+            .where(F.col("column_name").isNotNull())
+        )
     return _union_all(frames)
 
 
@@ -99,12 +102,29 @@ def integrity_report(t: ForumTables) -> DataFrame:
 
 
 def exact_duplicate_rows(t: ForumTables) -> DataFrame:
-    """Groups of identical rows (nulls equal, text byte for byte) with more than one member."""
+    """Groups of identical rows (nulls equal, text byte for byte) with more than one member.
+
+    Copies share their id and a hash of all columns, so rows are first
+    counted on (id, hash): that shuffle carries 16 bytes per row instead of
+    whole texts.  Only rows whose (id, hash) repeats are then grouped on all
+    their columns, which makes the answer exact whatever the hash does.
+    """
     frames = []
     for table in FORUM_TABLES:
         df = t.table(table)
+        hashed = df.withColumn("__h", F.xxhash64(*df.columns))
+        repeated = (
+            hashed.groupBy(F.col("id").alias("__id"), F.col("__h").alias("__hk"))
+            .agg(F.count(F.lit(1)).alias("__n"))
+            .where(F.col("__n") > 1)
+        )
+        candidates = hashed.join(
+            repeated,
+            hashed["id"].eqNullSafe(repeated["__id"]) & (hashed["__h"] == repeated["__hk"]),
+            "left_semi",
+        ).drop("__h")
         frames.append(
-            df.groupBy(*df.columns)
+            candidates.groupBy(*df.columns)
             .agg(F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") > 1)
             .select(F.lit(table).alias("table_name"), F.col("id").cast("long"), "n_copies")
