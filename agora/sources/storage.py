@@ -16,6 +16,8 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from agora import __version__
+
 
 class NoSharedFolder(RuntimeError):
     """The session names no checkpoint folder to write to."""
@@ -52,9 +54,10 @@ def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
     """A stable folder for one job's state and output, keyed by its inputs.
 
     The same job over the same inputs gets the same folder, so a restarted
-    job finds its own progress; different inputs never share state.
+    job finds its own progress; different inputs, or another version of the
+    library, never share state.
     """
-    digest = hashlib.sha1("\x00".join(parts).encode()).hexdigest()[:16]
+    digest = hashlib.sha1("\x00".join((__version__, *parts)).encode()).hexdigest()[:16]
     return os.path.join(shared_folder(spark), "agora", job, digest)
 
 
