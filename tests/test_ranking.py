@@ -44,4 +44,5 @@ def test_large_n_path_matches_the_limit_path(spark, monkeypatch):
     small = [r["uid"] for r in ranking.top_n(df, order, 7).collect()]
     monkeypatch.setattr(ranking, "TOP_N_IN_ONE_TASK", 3)
     assert [r["uid"] for r in ranking.top_n(df, order, 7).collect()] == small
-    assert [r["rank"] for r in ranking.ranked_top_n(df, order, 7).collect()] == list(range(1, 8))
+    ranked = ranking.ranked_top_n(df, order, 7).collect()
+    assert sorted((r["rank"], r["uid"]) for r in ranked) == list(zip(range(1, 8), small))
