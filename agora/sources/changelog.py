@@ -60,6 +60,18 @@ class ChangelogTable:
         committed = self.spark.createDataFrame([(v,) for v in versions], "__version long")
         return rows.join(F.broadcast(committed), "__version")
 
+    def written_keys(self, before: int | None = None) -> DataFrame:
+        """Key columns of every committed row (below version ``before`` if given).
+
+        For tables whose keys are written once (append-only output), this is
+        a column-pruned read with no aggregation.
+        """
+        versions = [v for v, _ in self.committed() if before is None or v < before]
+        if not versions:
+            key_fields = [f for f in self.schema.fields if f.name in self.keys]
+            return self.spark.createDataFrame([], T.StructType(key_fields))
+        return self._rows(versions).select(*self.keys)
+
     def snapshot(self, before: int | None = None) -> DataFrame:
         """All rows of the highest committed version (below ``before`` if given)."""
         versions = [v for v, _ in self.committed() if before is None or v < before]

@@ -160,7 +160,8 @@ def stream_dedup_inserts(spark: SparkSession, root: str, folder: str | None = No
 
     Within a micro-batch the earliest arrival of each row wins; rows already
     passed on by an earlier micro-batch are dropped by an anti join on the
-    keys written so far.  The output is append-only.
+    keys written so far (a read of the two key columns only).  The output is
+    append-only.
     """
     folder = folder or job_folder(spark, "stream_dedup_inserts", root)
     out = ChangelogTable(spark, os.path.join(folder, "table"), INSERT_LOG_SCHEMA, ["batch_id", "seq"])
@@ -168,7 +169,7 @@ def stream_dedup_inserts(spark: SparkSession, root: str, folder: str | None = No
 
     def handle(df: DataFrame, bid: int) -> None:
         first = batch_rows(df)
-        seen = out.current(before=bid).select("batch_id", "seq")
+        seen = out.written_keys(before=bid)
         out.write(bid, first.join(seen, ["batch_id", "seq"], "left_anti"))
 
     _run(log, folder, handle, mode="append")
