@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the forum tables and the insert log.
 
-Each job reads one stored table as a stream (the file source lists the
-dataset folder and keeps only that table's file), keeps its running state
+Each job reads one stored table as a stream (a single file or a folder of
+part files, which arrive as successive micro-batches), keeps its running state
 in Spark's checkpointed state store, and hands every micro-batch to
 ``foreachBatch``, which writes the changed rows under the micro-batch id.
 Progress and output live in a folder under the session's checkpoint folder
@@ -36,11 +36,11 @@ FILES_PER_TRIGGER = 64
 def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table of ``root`` read as a stream under its declared schema."""
     schema = INSERT_LOG_SCHEMA if name == "insert_batches" else FORUM_SCHEMAS[name]
+    # The glob matches the table whether it is one file or a folder of part files.
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
         .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(root)
+        .parquet(os.path.join(root, f"{name}.parquet*"))
     )
 
 

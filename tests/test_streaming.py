@@ -79,3 +79,58 @@ def test_stream_hourly_counts_close_hours(spark):
     assert got and len(full) - len(got) <= 1
     for key, n in got.items():
         assert full[key] == n
+
+
+def _split_dataset(spark, src_root, folder, table, order_col, parts):
+    """Copy a dataset, writing ``table`` as ``parts`` files that arrive in ``order_col`` order."""
+    import os
+    import time
+
+    from agora.sources.tables import FORUM_TABLES, read_table
+
+    for name in FORUM_TABLES + ("insert_batches",):
+        if name != table:
+            read_table(spark, src_root, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    df = read_table(spark, src_root, table)
+    key = F.col(order_col)
+    if dict(df.dtypes)[order_col] == "timestamp":
+        key = F.unix_micros(key)
+    df = df.withColumn("__o", key)
+    order_col = "__o"
+    target = os.path.join(folder, f"{table}.parquet")
+    bounds = df.approxQuantile(order_col, [i / parts for i in range(1, parts)], 0.0)
+    edges = [None] + bounds + [None]
+    stamp = time.time() - 10_000
+    for i in range(parts):
+        lo, hi = edges[i], edges[i + 1]
+        piece = df
+        if lo is not None:
+            piece = piece.where(F.col(order_col) > lo)
+        if hi is not None:
+            piece = piece.where(F.col(order_col) <= hi)
+        before = set(os.listdir(target)) if os.path.isdir(target) else set()
+        piece.drop("__o").coalesce(1).write.mode("append").parquet(target)
+        for f in set(os.listdir(target)) - before:
+            os.utime(os.path.join(target, f), (stamp + 100 * i, stamp + 100 * i))
+
+
+def test_streams_over_several_micro_batches(spark, monkeypatch):
+    from agora.sources.tables import read_insert_log
+
+    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
+    src = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="split-")
+    _split_dataset(spark, src, folder + "/likes", "questions_like", "id", 3)
+    _split_dataset(spark, src, folder + "/log", "insert_batches", "arrived_at", 3)
+
+    t = load_tables(spark, src)
+    likes = jobs.stream_num_likes(spark, folder + "/likes", folder + "/s1")
+    _same(likes, metrics.user_checked_likes(t).select(
+        F.col("qid").alias("question_id"), F.col("n").cast("long").alias("num_likes")))
+    for n in (5, -1):
+        board = jobs.stream_most_liked(spark, folder + "/likes", n, f"{folder}/s2{n}")
+        want = metrics.most_liked(t, n).select("id", "num_likes")
+        assert [tuple(r) for r in board.collect()] == [tuple(r) for r in want.collect()]
+
+    dedup = jobs.stream_dedup_inserts(spark, folder + "/log", folder + "/s3")
+    _same(dedup, insert_log.batch_rows(read_insert_log(spark, src)))
