@@ -81,8 +81,11 @@ def test_stream_hourly_counts_close_hours(spark):
         assert full[key] == n
 
 
-def _split_dataset(spark, src_root, folder, table, order_col, parts):
-    """Copy a dataset, writing ``table`` as ``parts`` files that arrive in ``order_col`` order."""
+def _split_dataset(spark, src_root, folder, table, order_col, parts, key=None):
+    """Copy a dataset, writing ``table`` as ``parts`` files that arrive in ``order_col`` order.
+
+    ``key``, if given, is the column expression to split on instead of ``order_col``.
+    """
     import os
     import time
 
@@ -92,9 +95,10 @@ def _split_dataset(spark, src_root, folder, table, order_col, parts):
         if name != table:
             read_table(spark, src_root, name).write.parquet(os.path.join(folder, f"{name}.parquet"))
     df = read_table(spark, src_root, table)
-    key = F.col(order_col)
-    if dict(df.dtypes)[order_col] == "timestamp":
-        key = F.unix_micros(key)
+    if key is None:
+        key = F.col(order_col)
+        if dict(df.dtypes)[order_col] == "timestamp":
+            key = F.unix_micros(key)
     df = df.withColumn("__o", key)
     order_col = "__o"
     target = os.path.join(folder, f"{table}.parquet")
@@ -134,3 +138,19 @@ def test_streams_over_several_micro_batches(spark, monkeypatch):
 
     dedup = jobs.stream_dedup_inserts(spark, folder + "/log", folder + "/s3")
     _same(dedup, insert_log.batch_rows(read_insert_log(spark, src)))
+
+
+def test_import_stream_over_several_micro_batches(spark, monkeypatch):
+    from pyspark.sql import Window
+
+    from test_importer import sequential_import
+
+    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="split-")
+    # Every row of a batch goes to the file of the batch's first arrival, so no batch spans files.
+    first = F.unix_micros(F.min("arrived_at").over(Window.partitionBy("batch_id")))
+    _split_dataset(spark, src, folder + "/log", "insert_batches", "arrived_at", 3, key=first)
+    got = {r["batch_id"]: tuple(r)[1:] for r in
+           jobs.stream_import_batches(spark, folder + "/log", folder + "/s").collect()}
+    assert got == sequential_import(src, order="arrival")
