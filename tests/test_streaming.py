@@ -154,3 +154,19 @@ def test_import_stream_over_several_micro_batches(spark, monkeypatch):
     got = {r["batch_id"]: tuple(r)[1:] for r in
            jobs.stream_import_batches(spark, folder + "/log", folder + "/s").collect()}
     assert got == sequential_import(src, order="arrival")
+
+
+def test_hourly_stream_over_several_micro_batches(spark, monkeypatch):
+    from agora.sources.tables import read_insert_log
+
+    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="split-")
+    _split_dataset(spark, src, folder + "/log", "insert_batches", "arrived_at", 3)
+    got = {(r["target_table"], r["window_start"]): r["n_rows"]
+           for r in jobs.stream_hourly_insert_counts(spark, folder + "/log", folder + "/s").collect()}
+    full = {(r["target_table"], r["window_start"]): r["n_rows"]
+            for r in insert_log.hourly_insert_counts(read_insert_log(spark, src)).collect()}
+    # Rows later than the allowance are left out, so a closed hour never counts more.
+    assert got
+    assert all(key in full and n <= full[key] for key, n in got.items())
