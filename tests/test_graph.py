@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from agora.plans import reports
-from conftest import data_dir, duck
+from forum_data import data_dir, duck
 
 EDGES_SQL = """
 SELECT l.user_id AS src, q.associated_author AS dst, COUNT(*) AS w

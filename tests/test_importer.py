@@ -9,7 +9,7 @@ import pytest
 
 from agora.plans import importer
 from agora.sources.tables import FORUM_TABLES
-from conftest import data_dir, duck
+from forum_data import data_dir, duck
 
 REQUIRED = {
     "users": ("fname", "lname"),
@@ -101,7 +101,7 @@ def test_refresh_like_counts(spark):
     from agora.operators import metrics
     from agora.plans import refresh
     from agora.sources.store import ForumStore
-    from conftest import rows_of_spark
+    from forum_data import rows_of_spark
 
     root = data_dir("sf0.001")
     folder = tempfile.mkdtemp(prefix="refresh-")

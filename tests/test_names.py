@@ -8,7 +8,7 @@ from agora.functions.text import normalize_name_text
 from agora.operators import metrics
 from agora.plans import reports
 from agora.sources.tables import tables_from_rows
-from conftest import data_dir, duck
+from forum_data import data_dir, duck
 
 
 def brute(rows):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from agora.functions.keys import ALL
 from agora.operators import lookups, metrics, relations
 from agora.sources.tables import load_tables
-from conftest import data_dir, rows_of_spark
+from forum_data import data_dir, rows_of_spark
 
 
 def plan(df) -> str:

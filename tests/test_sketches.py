@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from agora.plans import reports
-from conftest import data_dir, duck
+from forum_data import data_dir, duck
 
 
 @pytest.mark.parametrize("dataset", ["sf0.01", "odd"])

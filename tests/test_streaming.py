@@ -10,7 +10,7 @@ from agora.operators import insert_log, metrics
 from agora.plans import importer
 from agora.sources.tables import load_tables, read_insert_log
 from agora.streaming import jobs
-from conftest import data_dir, rows_of_spark
+from forum_data import data_dir, rows_of_spark
 
 
 def _same(a, b):

@@ -9,7 +9,7 @@ import pytest
 
 from agora.plans import reports
 from agora.sources.tables import FORUM_TABLES, SchemaMismatch, load_tables, read_table
-from conftest import data_dir, duck
+from forum_data import data_dir, duck
 
 
 def test_row_counts_match_files(spark):

@@ -9,7 +9,7 @@ import pytest
 from agora.operators import threads
 from agora.plans import reports
 from agora.sources.tables import load_tables, tables_from_rows
-from conftest import data_dir
+from forum_data import data_dir
 
 
 def brute_walks(rows):
