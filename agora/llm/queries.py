@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import exact_dedup, token_counts
+from agora.llm import exact_dedup, packing, token_counts
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -25,3 +25,17 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def token_lengths(spark: SparkSession, root: str) -> DataFrame:
     """How many tokens each document has, to plan context lengths and budgets."""
     return token_counts.count_tokens(documents(spark, root), tokenizer_file("byte_bpe_50k.json"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each part of each document lies in the training sequences, with a checksum of its tokens."""
+    pieces = packing.pack_documents(documents(spark, root), tokenizer_file("word_bpe_49k.json"))
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.octet_length("tokens") / 4).cast("long").alias("length"),
+        F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
