@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import exact_dedup, packing, token_counts
+from agora.llm import exact_dedup, language_id, packing, token_counts
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -39,3 +39,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
         "sequence_id",
         "offset",
     )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the labelled ones."""
+    docs = documents(spark, root)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.learn_language_model(docs.where(~held_out))
+    found = language_id.predict_languages(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
