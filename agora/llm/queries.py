@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import exact_dedup, language_id, packing, token_counts
+from agora.llm import exact_dedup, language_id, packing, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +48,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.learn_language_model(docs.where(~held_out))
     found = language_id.predict_languages(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How severely toxic each document is, learned from the labelled ones."""
+    docs = documents(spark, root)
+    model = toxicity.learn_severity(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    return toxicity.score_severity(docs.select("doc_id", "text"), model).select("doc_id", "severity", "toxic")
