@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import exact_dedup, language_id, packing, token_counts, toxicity
+from agora.llm import decontamination, exact_dedup, language_id, packing, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -55,3 +55,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root)
     model = toxicity.learn_severity(docs, spark.read.parquet(f"{root}/labels.parquet"))
     return toxicity.score_severity(docs.select("doc_id", "text"), model).select("doc_id", "severity", "toxic")
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents contain which benchmark items."""
+    return decontamination.find_benchmark_items(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))

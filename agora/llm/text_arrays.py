@@ -126,3 +126,38 @@ def join_halves(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0x8EBC6AF09C88C6E3) + right)
+
+
+def letters_and_digits(texts: Texts) -> Texts:
+    """The same texts with A-Z in lower case and ASCII punctuation as blanks."""
+    return Texts(texts.first, _PLAIN[texts.data], texts.offsets)
+
+
+_PLAIN = np.full(256, 0x20, np.uint8)
+_PLAIN[0x80:] = np.arange(0x80, 0x100)
+_PLAIN[ord("0") : ord("9") + 1] = np.arange(ord("0"), ord("9") + 1)
+for _first in (ord("A"), ord("a")):
+    _PLAIN[_first : _first + 26] = np.arange(ord("a"), ord("z") + 1)
+
+
+def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every run of ``width`` words, and for each text how many come before its own.
+
+    A text with fewer words, but at least one, has a single shingle of all its words.
+    """
+    starts, ends, before = word_bounds(texts)
+    words = span_hashes(texts.data, starts, ends)
+    sizes = np.diff(before)
+    counts = np.where(sizes >= width, sizes - width + 1, np.minimum(sizes, 1))
+    owner = np.repeat(np.arange(len(texts)), counts)
+    filled = np.r_[0, np.cumsum(counts)]
+    first_word = before[owner] + np.arange(len(owner)) - filled[owner]
+    hashes = np.zeros(len(owner), np.uint64)
+    whole = sizes[owner] >= width
+    hashes[whole] = window_hashes(words, width)[first_word[whole]]
+    for size in range(1, width):
+        short = np.flatnonzero(sizes[owner] == size)
+        if len(short):
+            run = words[first_word[short][:, None] + np.arange(size)].ravel()
+            hashes[short] = window_hashes(run, size)[::size]
+    return hashes, filled
