@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import decontamination, exact_dedup, language_id, packing, token_counts, toxicity
+from agora.llm import decontamination, exact_dedup, language_id, near_dedup, packing, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -60,3 +60,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Which documents contain which benchmark items."""
     return decontamination.find_benchmark_items(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are near copies of each other, by sets of four-word shingles."""
+    return near_dedup.near_duplicates(documents(spark, root), shingle_words=4)
