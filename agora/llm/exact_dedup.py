@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -21,12 +21,12 @@ def exact_duplicates(
     become a single row before anything is shuffled, however many copies there are.
     The small rows of id and hashes then look up their group.
 
-    Null counts as empty.  Repeated ids are judged row by row; the first of them
-    stays.  Columns other than the id and the text are not read.
+    Null counts as empty.  Rows are judged one by one, so equal rows that share the
+    smallest id are all marked as kept.  Columns other than the id and the text are not read.
     """
     text = F.regexp_replace(F.coalesce(F.col(text_column), F.lit("")), WHITE_SPACE, " ")
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), text.alias("text"))
-    digest: Column = F.unhex(F.sha2("text", 256))
+    digest = F.unhex(F.sha2("text", 256))
     groups = (
         rows.groupBy(content_hash(F.col("text")).alias("content"), "text")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

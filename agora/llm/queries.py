@@ -54,7 +54,7 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """How severely toxic each document is, learned from the labelled ones."""
     docs = documents(spark, root)
     model = toxicity.learn_severity(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    return toxicity.score_severity(docs.select("doc_id", "text"), model).select("doc_id", "severity", "toxic")
+    return docs.select("doc_id", toxicity.severity(model).alias("found")).select("doc_id", "found.severity", "found.toxic")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

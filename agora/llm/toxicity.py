@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from agora.llm.sampling import hashed_sample
 from agora.llm.text_arrays import Texts, slices, span_hashes, word_bounds
@@ -167,16 +167,13 @@ def learn_severity(
     return fit(row, lists.flatten().to_numpy().view(np.uint64), toxic, importance)
 
 
-def score_severity(
-    docs: DataFrame, model: SeverityModel, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """``docs`` with the expected grade of each whole text and whether it is likelier toxic than not.
+def severity(model: SeverityModel, text_column: str = "text") -> Column:
+    """Expected grade of a whole text, and whether it is likelier toxic than not, as a struct column.
 
-    Adds ``severity`` and ``toxic``, replacing columns of these names; all other
-    columns stay.  Null and empty texts have no features and are judged by the
-    thresholds alone.  One pass without a shuffle.
+    The fields are ``severity`` (0: clean) and ``toxic``.  Null and empty texts have no
+    features and are judged by the thresholds alone.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.arrow_udf("severity double, toxic boolean")
     def score(column: pa.Array) -> pa.Array:
@@ -186,5 +183,4 @@ def score_severity(
             [pa.array(chances.sum(axis=1)), pa.array(chances[:, 0] >= 0.5)], ["severity", "toxic"]
         )
 
-    found = docs.withColumn("_severity", score(F.col(text_column).cast("string")))
-    return found.withColumns({"severity": F.col("_severity.severity"), "toxic": F.col("_severity.toxic")}).drop("_severity")
+    return score(F.col(text_column).cast("string"))
