@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import decontamination, exact_dedup, language_id, near_dedup, packing, token_counts, toxicity
+from agora.llm import decontamination, exact_dedup, language_id, near_dedup, packing, substring_dedup, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -65,3 +65,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other, by sets of four-word shingles."""
     return near_dedup.near_duplicates(documents(spark, root), shingle_words=4)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats earlier text, with a checksum of the words that stay."""
+    found = substring_dedup.remove_repeated_passages(documents(spark, root))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
