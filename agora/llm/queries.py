@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import decontamination, exact_dedup, language_id, near_dedup, packing, substring_dedup, token_counts, toxicity
+from agora.llm import decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, substring_dedup, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -71,3 +71,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats earlier text, with a checksum of the words that stay."""
     found = substring_dedup.remove_repeated_passages(documents(spark, root))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each document repeat an earlier run of lines, with a checksum of what stays."""
+    found = line_dedup.remove_repeated_lines(documents(spark, root))
+    return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from agora.llm.text_arrays import Texts, slices, span_hashes, window_hashes, word_bounds
+from agora.llm.text_arrays import keep_spans, slices, span_hashes, window_hashes, word_bounds
 from agora.sources.storage import cut_lineage
 
 BUCKET_WORDS = 2_000_000
@@ -70,18 +70,7 @@ class Block:
 
     def without(self, removed: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Words removed from each text, and the other words joined by single spaces."""
-        kept = ~removed
-        data, use = self.texts.data.copy(), np.zeros(len(self.texts.data) + 1, np.int8)
-        np.add.at(use, self.starts[kept], 1)
-        np.add.at(use, self.ends[kept], -1)
-        use = np.cumsum(use[:-1], dtype=np.int8).astype(bool)
-        words = np.flatnonzero(kept)
-        followed = words[:-1][self.owner[words[:-1]] == self.owner[words[1:]]]
-        use[self.ends[followed]] = True
-        data[self.ends[followed]] = 0x20
-        offsets = np.r_[0, np.cumsum(use)][self.texts.offsets]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[use])]
-        text = pa.Array.from_buffers(pa.large_string(), len(self.texts), buffers).cast(pa.string())
+        text = keep_spans(self.texts, (self.starts, self.ends, self.before), ~removed, b" ")
         return np.bincount(self.owner[removed], minlength=len(self.texts)), text
 
 

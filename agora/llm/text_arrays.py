@@ -17,6 +17,8 @@ SLICE_BYTES = 2 << 20
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
+_LINE_BREAK = np.zeros(256, bool)
+_LINE_BREAK[[0x0A, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -58,10 +60,13 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First byte and end of every word, and for each text the number of words before it."""
+def word_bounds(texts: Texts, between: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of every word, and for each text the number of words before it.
+
+    ``between`` tells for each byte value whether it separates words.
+    """
     inside = np.zeros(len(texts.data) + 1, bool)
-    np.logical_not(_WHITE[texts.data], out=inside[:-1])
+    np.logical_not(between[texts.data], out=inside[:-1])
     before = np.zeros(len(texts.data) + 1, bool)
     before[1:] = inside[:-1]
     edges = texts.offsets[1:-1]
@@ -74,6 +79,28 @@ def word_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, ends, np.searchsorted(starts, texts.offsets)
 
 
+def line_bounds(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``word_bounds``, for lines that are not empty."""
+    return word_bounds(texts, _LINE_BREAK)
+
+
+def keep_spans(texts: Texts, bounds: tuple[np.ndarray, np.ndarray, np.ndarray], kept: np.ndarray, joint: bytes) -> pa.Array:
+    """Of each text the words or lines that are ``kept``, joined by the byte ``joint``."""
+    starts, ends, before = bounds
+    owner = np.repeat(np.arange(len(texts)), np.diff(before))
+    data, use = texts.data.copy(), np.zeros(len(texts.data) + 1, np.int8)
+    np.add.at(use, starts[kept], 1)
+    np.add.at(use, ends[kept], -1)
+    use = np.cumsum(use[:-1], dtype=np.int8).astype(bool)
+    spans = np.flatnonzero(kept)
+    followed = ends[spans[:-1][owner[spans[:-1]] == owner[spans[1:]]]]
+    use[followed] = True
+    data[followed] = joint[0]
+    offsets = np.r_[0, np.cumsum(use)][texts.offsets]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data[use])]
+    return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits; equal inputs stay equal."""
     values = values ^ (values >> np.uint64(32))
