@@ -67,7 +67,8 @@ def hourly_insert_counts(log: DataFrame) -> DataFrame:
     ``window`` buckets on epoch time, so the hours are UTC whatever the
     session time zone.
     """
-    rows = batch_rows(log)
+    first = F.min(F.struct("arrived_at", "target_table", "sent_at")).alias("r")
+    rows = log.groupBy("batch_id", "seq").agg(first).select("batch_id", "r.target_table", "r.sent_at")
     return (
         rows.groupBy("target_table", F.window("sent_at", "1 hour").start.alias("window_start"))
         .agg(

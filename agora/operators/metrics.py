@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions.keys import ALL, key_frame, select_by_key
-from agora.functions.ranking import ranked_top_n, top_n
+from agora.functions.ranking import TOP_N_IN_ONE_TASK, ranked_top_n, top_n
 from agora.sources.tables import ForumTables
 
 
@@ -159,19 +159,24 @@ def karma_inflation(t: ForumTables) -> DataFrame:
 def _question_leaderboard(
     t: ForumTables, edge_counts: DataFrame, count_name: str, n: int
 ) -> DataFrame:
-    """Rank questions by ``edge_counts`` times their stored rows; one row per id."""
-    rows = t.questions.groupBy(F.col("id").alias("qid2")).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min(F.struct("title", "body", "associated_author")).alias("q"),
+    """Rank questions by ``edge_counts`` times their stored rows; one row per id.
+
+    Ids are ranked first, and only the winners' titles and bodies are read into the result.
+    """
+    copies = t.questions.groupBy(F.col("id").alias("qid2")).agg(F.count(F.lit(1)).alias("copies"))
+    scored = edge_counts.join(copies, edge_counts["qid"] == copies["qid2"]).select(
+        F.col("qid").alias("id"), (F.col("n") * F.col("copies")).cast("long").alias(count_name)
     )
-    scored = edge_counts.join(rows, edge_counts["qid"] == rows["qid2"]).select(
-        F.col("qid").alias("id"),
-        F.col("q.title").alias("title"),
-        F.col("q.body").alias("body"),
-        F.col("q.associated_author").alias("associated_author"),
-        (F.col("n") * F.col("copies")).cast("long").alias(count_name),
+    order = [F.desc(count_name), F.asc("id")]
+    winners = top_n(scored, order, n)
+    if 0 <= n <= TOP_N_IN_ONE_TASK:
+        winners = F.broadcast(winners)
+    rows = (
+        t.questions.join(winners, "id")
+        .groupBy("id", count_name)
+        .agg(F.min(F.struct("title", "body", "associated_author")).alias("q"))
     )
-    return top_n(scored, [F.desc(count_name), F.asc("id")], n)
+    return rows.select("id", "q.title", "q.body", "q.associated_author", count_name).orderBy(*order)
 
 
 def most_liked(t: ForumTables, n: int) -> DataFrame:
@@ -313,14 +318,14 @@ def like_count_discrepancy(t: ForumTables) -> DataFrame:
 def unliked_questions(t: ForumTables) -> DataFrame:
     """Questions that no stored like points to."""
     ids = t.questions.select(F.col("id").alias("question_id")).distinct()
-    liked = t.questions_like.select(F.col("question_id").alias("qid"))
+    liked = t.questions_like.select(F.col("question_id").alias("qid")).distinct()
     return ids.join(liked, ids["question_id"] == liked["qid"], "left_anti")
 
 
 def users_without_questions(t: ForumTables) -> DataFrame:
     """Users who never wrote a question (their karma is null)."""
     ids = t.users.select(F.col("id").alias("user_id")).distinct()
-    authors = t.questions.select(F.col("associated_author").alias("a"))
+    authors = t.questions.select(F.col("associated_author").alias("a")).distinct()
     return ids.join(authors, ids["user_id"] == authors["a"], "left_anti")
 
 
@@ -658,7 +663,7 @@ def unanswered_questions(t: ForumTables) -> DataFrame:
     ids = t.questions.groupBy(F.col("id").alias("question_id")).agg(
         F.min("associated_author").alias("associated_author")
     ).where(F.col("question_id").isNotNull())
-    replied = t.replies.select(F.col("subject_question_id").alias("q"))
+    replied = t.replies.select(F.col("subject_question_id").alias("q")).distinct()
     open_questions = ids.join(replied, ids["question_id"] == replied["q"], "left_anti")
     likes = _likes_per_question(t)
     return open_questions.join(likes, open_questions["question_id"] == likes["qid"], "left").select(

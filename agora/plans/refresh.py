@@ -60,8 +60,8 @@ def merge_appended_likes(store: ForumStore, counts: ChangelogTable) -> None:
             ).select(F.col("question_id").alias("k"))
         )
         .union(appended("questions").select(F.col("id").alias("k")))
-        .where(F.col("k").isNotNull())
         .distinct()
+        .join(after.questions.select(F.col("id").alias("k")), "k", "left_semi")
     )
     likes = after.questions_like.join(
         touched, after.questions_like["question_id"] == touched["k"], "left_semi"

@@ -22,7 +22,7 @@ from agora.operators import (
     threads,
 )
 from agora.plans import importer
-from agora.sources.tables import load_tables, read_insert_log
+from agora.sources.tables import FORUM_TABLES, check_every_file, load_tables, read_insert_log
 
 # Parameters used when a job is run without arguments.
 DEFAULT_QUESTION = 7
@@ -36,7 +36,9 @@ DEFAULT_LIKE_BATCH = 7
 
 
 def load_forum_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Rows stored in each forum table, read under the declared schemas."""
+    """Rows stored in each forum table, read under the declared schemas, which every file must have."""
+    for name in FORUM_TABLES:
+        check_every_file(spark, root, name)
     return integrity.table_row_counts(load_tables(spark, root))
 
 

@@ -9,9 +9,11 @@ exactly as stored.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FORUM_SCHEMAS: dict[str, T.StructType] = {
@@ -112,23 +114,25 @@ class SchemaMismatch(ValueError):
     """A stored file lacks a declared column or stores it with another type."""
 
 
-@dataclass(frozen=True)
 class ForumTables:
-    """The five forum tables as lazy DataFrames."""
+    """The five forum tables as lazy DataFrames; a stored table is opened when it is first used."""
 
-    users: DataFrame
-    questions: DataFrame
-    question_follows: DataFrame
-    replies: DataFrame
-    questions_like: DataFrame
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._tables = tables
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if not isinstance(self._tables[name], DataFrame):
+            self._tables[name] = self._tables[name]()
+        return self._tables[name]
+
+    users = property(lambda self: self.table("users"))
+    questions = property(lambda self: self.table("questions"))
+    question_follows = property(lambda self: self.table("question_follows"))
+    replies = property(lambda self: self.table("replies"))
+    questions_like = property(lambda self: self.table("questions_like"))
 
     def replace(self, **tables: DataFrame) -> "ForumTables":
-        current = {name: self.table(name) for name in FORUM_TABLES}
-        current.update(tables)
-        return ForumTables(**current)
+        return ForumTables(**{**self._tables, **tables})
 
 
 def table_path(root: str, name: str) -> str:
@@ -156,6 +160,28 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType)
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
+def check_every_file(spark: SparkSession, root: str, name: str) -> None:
+    """Fail if any part file of a table lacks a declared column or stores it with another type.
+
+    A column missing from a file reads as null there.  So one pass counts the values of
+    every column in every file, and only the files where a column has none (or that have
+    no rows) need their own footer read.
+    """
+    schema = FORUM_SCHEMAS[name]
+    path = table_path(root, name)
+    check_stored_schema(spark, path, schema)
+    stored = spark.read.schema(schema).parquet(path)
+    files = set(stored.inputFiles())
+    if len(files) == 1:
+        return
+    full = F.lit(True)
+    for column in schema.fieldNames():
+        full = full & (F.count(column) > 0)
+    counted = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(full.alias("full")).where("full")
+    for file in sorted(files - {row["file"] for row in counted.collect()}):
+        check_stored_schema(spark, file, schema)
+
+
 def read_table(
     spark: SparkSession, root: str, name: str, *, verify_schema: bool = True
 ) -> DataFrame:
@@ -171,7 +197,7 @@ def load_tables(spark: SparkSession, root: str, *, verify_schema: bool = True) -
     """Read the five forum tables of a dataset folder."""
     return ForumTables(
         **{
-            name: read_table(spark, root, name, verify_schema=verify_schema)
+            name: partial(read_table, spark, root, name, verify_schema=verify_schema)
             for name in FORUM_TABLES
         }
     )
