@@ -63,6 +63,30 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "rn") -> DataFra
     )
 
 
+def running_totals(df: DataFrame, order: list[Column], columns: list[str]) -> DataFrame:
+    """Replace each of ``columns`` by its sum over all earlier rows in ``order``.
+
+    ``order`` must be a total order.  As in ``number_rows``, each range partition is summed
+    on its own and shifted by the totals of earlier partitions, one row per partition.
+    """
+    spark = df.sparkSession
+    sorted_df = cut_lineage(df.orderBy(*order).withColumn("__part", F.spark_partition_id()))
+    totals = sorted_df.groupBy("__part").agg(*[F.sum(c).cast("long").alias(c) for c in columns])
+    running, rows = [0] * len(columns), []
+    for part, *sums in sorted(tuple(r) for r in totals.collect()):
+        rows.append((part, *running))
+        running = [a + b for a, b in zip(running, sums)]
+    fields = "".join(f", __before_{i} long" for i in range(len(columns)))
+    offsets = spark.createDataFrame(rows, f"__part int{fields}")
+    earlier = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sorted_df.withColumns({c: F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in columns})
+    return (
+        local.join(F.broadcast(offsets), "__part")
+        .withColumns({c: F.col(c) + F.col(f"__before_{i}") for i, c in enumerate(columns)})
+        .drop("__part", *[f"__before_{i}" for i in range(len(columns))])
+    )
+
+
 def ranked_top_n(df: DataFrame, order: list[Column], n: int, name: str = "rank") -> DataFrame:
     """``top_n`` plus a 1-based integer rank column (no shared ranks)."""
     if 0 <= n <= TOP_N_IN_ONE_TASK:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agora.functions.ranking import number_rows
+from agora.functions.ranking import number_rows, running_totals
 from agora.operators.insert_log import batch_rows, max_id
 from agora.sources.storage import cut_lineage, job_folder
 from agora.sources.store import ForumStore
@@ -56,6 +56,11 @@ OUTCOME_SCHEMA = T.StructType(
     ]
 )
 OUTCOMES = "import_outcomes"
+# The log rows that each applied batch consisted of.
+APPLIED_ROWS_SCHEMA = T.StructType(
+    [T.StructField("batch_id", T.LongType()), T.StructField("seq", T.IntegerType())]
+)
+APPLIED_ROWS = "import_rows"
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -193,7 +198,8 @@ def apply_batches(
         "last_id",
     )
     store.write_part(OUTCOMES, run_id, outcomes)
-    store.commit(run_id, written + [OUTCOMES])
+    store.write_part(APPLIED_ROWS, run_id, rows.select("batch_id", "seq"))
+    store.commit(run_id, written + [OUTCOMES, APPLIED_ROWS])
     return store.appended(OUTCOMES, OUTCOME_SCHEMA)
 
 
@@ -203,44 +209,33 @@ def _settle(refs: DataFrame, status: DataFrame, order: list[str], top_col) -> Da
     A pending reference to table T in batch b is valid if its value is at
     most T's largest id plus the rows of accepted T batches before b, and
     invalid if it exceeds that plus the rows of still-pending T batches
-    before b.  Only pending references take part in the range join, and
-    they are the few values just above a table's largest id.
+    before b.  Both sums are running totals over the batches in order, so
+    each reference only looks up its own batch.
     """
-    pending = refs.where(F.col("ref_state") == "pending").join(
-        status.select("batch_id", *[F.col(c).alias(f"__o_{c}") for c in order]), "batch_id"
-    )
-    earlier = status.where(F.col("status") != "rejected").select(
-        F.col("target_table").alias("ref_table"),
-        F.col("n_rows").alias("e_rows"),
-        F.col("status").alias("e_status"),
-        *[F.col(c).alias(f"__e_{c}") for c in order],
+    parents = sorted({parent for refs_of in LOG_REFERENCES.values() for _, parent in refs_of})
+    counted = status
+    for parent in parents:
+        rows = F.when(F.col("target_table") == parent, F.col("n_rows")).otherwise(0)
+        counted = counted.withColumn(
+            f"lo_{parent}", F.when(F.col("status") == "accepted", rows).otherwise(0)
+        ).withColumn(f"hi_{parent}", F.when(F.col("status") != "rejected", rows).otherwise(0))
+    sums = [f"{bound}_{parent}" for parent in parents for bound in ("lo", "hi")]
+    before = running_totals(
+        counted.select(*order, *sums), [F.col(c).asc() for c in order], sums
+    ).select("batch_id", *sums)
+    lo, hi = F.lit(0), F.lit(0)
+    for parent in parents:
+        lo = F.when(F.col("ref_table") == parent, F.col(f"lo_{parent}")).otherwise(lo)
+        hi = F.when(F.col("ref_table") == parent, F.col(f"hi_{parent}")).otherwise(hi)
+    settled = (
+        F.when(F.col("ref_state") != "pending", F.col("ref_state"))
+        .when(F.col("v") <= top_col + lo, F.lit("ok"))
+        .when(F.col("v") > top_col + hi, F.lit("bad"))
+        .otherwise(F.lit("pending"))
     )
-    before = F.lit(False)
-    for i in reversed(range(len(order))):
-        c = order[i]
-        tie = F.col(f"__e_{c}") == F.col(f"__o_{c}")
-        before = (F.col(f"__e_{c}") < F.col(f"__o_{c}")) | (tie & before)
-    sums = (
-        pending.join(earlier, "ref_table", "left")
-        .groupBy("batch_id", "seq", "ref_table", "v")
-        .agg(
-            F.coalesce(
-                F.sum(F.when(before & (F.col("e_status") == "accepted"), F.col("e_rows"))),
-                F.lit(0),
-            ).alias("lo"),
-            F.coalesce(F.sum(F.when(before, F.col("e_rows"))), F.lit(0)).alias("hi"),
-        )
+    return refs.join(before, "batch_id").select(
+        "batch_id", "seq", "ref_table", "v", settled.alias("ref_state")
     )
-    settled = sums.withColumn(
-        "ref_state",
-        F.when(F.col("v") <= top_col + F.col("lo"), F.lit("ok"))
-        .when(F.col("v") > top_col + F.col("hi"), F.lit("bad"))
-        .otherwise(F.lit("pending")),
-    ).select("batch_id", "seq", "ref_table", "v", "ref_state")
-    # References that no earlier batch can reach stay as they are.
-    kept = refs.join(settled.select("batch_id", "seq", "ref_table", "v"),
-                     ["batch_id", "seq", "ref_table", "v"], "left_anti")
-    return kept.unionByName(settled)
 
 
 def import_insert_batches(

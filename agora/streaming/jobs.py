@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from agora.functions.ranking import top_n
 from agora.operators.insert_log import batch_rows
-from agora.plans.importer import OUTCOME_SCHEMA, OUTCOMES, apply_batches
+from agora.plans.importer import APPLIED_ROWS, APPLIED_ROWS_SCHEMA, OUTCOME_SCHEMA, OUTCOMES, apply_batches
 from agora.sources.changelog import ChangelogTable
 from agora.sources.storage import job_folder
 from agora.sources.store import ForumStore
@@ -36,11 +36,12 @@ FILES_PER_TRIGGER = 64
 def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table of ``root`` read as a stream under its declared schema."""
     schema = INSERT_LOG_SCHEMA if name == "insert_batches" else FORUM_SCHEMAS[name]
-    # The glob matches the table whether it is one file or a folder of part files.
+    # A stream may only start from a single file if its path is a pattern; this one matches
+    # nothing but the table itself, be it a file or a folder of part files.
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-        .parquet(os.path.join(root, f"{name}.parquet*"))
+        .parquet(os.path.join(root, f"{name}.parque[t]"))
     )
 
 
@@ -155,24 +156,39 @@ def stream_most_liked(
     return board.snapshot().orderBy(*order)
 
 
+def land_insert_log(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Store every log row that has arrived, once each, and return all rows stored so far.
+
+    How the log is split into files and micro-batches leaves no trace in the result, so
+    jobs that must see a batch or the copies of a row together read this table after the
+    run has taken in everything there is.
+    """
+    landed = os.path.join(folder, "landed")
+    query = (
+        read_stream(spark, root, "insert_batches")
+        .writeStream.format("parquet")
+        .option("path", landed)
+        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(INSERT_LOG_SCHEMA).parquet(landed)
+
+
 def stream_dedup_inserts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Each logged (batch_id, seq) passed on once, from its earliest arrival.
 
-    Within a micro-batch the earliest arrival of each row wins; rows already
-    passed on by an earlier micro-batch are dropped by an anti join on the
-    keys written so far (a read of the two key columns only).  The output is
-    append-only.
+    Arriving rows are stored first.  Once a run has read all there is, the rows not yet
+    passed on are reduced to their earliest arrival and appended as one version, so the
+    choice does not depend on the order in which files were read.
     """
     folder = folder or job_folder(spark, "stream_dedup_inserts", root)
     out = ChangelogTable(spark, os.path.join(folder, "table"), INSERT_LOG_SCHEMA, ["batch_id", "seq"])
-    log = read_stream(spark, root, "insert_batches")
-
-    def handle(df: DataFrame, bid: int) -> None:
-        first = batch_rows(df)
-        seen = out.written_keys(before=bid)
-        out.write(bid, first.join(seen, ["batch_id", "seq"], "left_anti"))
-
-    _run(log, folder, handle, mode="append")
+    landed = land_insert_log(spark, root, folder)
+    new = batch_rows(landed.join(out.written_keys(), ["batch_id", "seq"], "left_anti"))
+    if not new.isEmpty():
+        out.write(1 + max((version for version, _ in out.committed()), default=-1), new)
     return out.current()
 
 
@@ -212,22 +228,29 @@ def stream_hourly_insert_counts(
 def stream_import_batches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Apply logged batches as they arrive, in order of first arrival, once each.
 
-    Each micro-batch is applied as one importer run named by its micro-batch
-    id, so a replayed micro-batch finds its run committed and applies
-    nothing.  Later deliveries of an applied batch are skipped because its
-    outcome is already stored.
+    Arriving rows are stored first; the log does not say how many rows a batch has.  A
+    batch is applied whole when a run has read everything there is, so stop feeding the
+    log, or feed it whole batches, before a run.  Later deliveries of an applied batch are
+    skipped because its outcome is stored.  Rows of an applied batch that were not there
+    when it was applied are never dropped silently: ``late_import_rows`` lists them.
     """
     folder = folder or job_folder(spark, "stream_import_batches", root)
     store = ForumStore(spark, root, os.path.join(folder, "store"))
-    log = read_stream(spark, root, "insert_batches")
+    landed = land_insert_log(spark, root, folder)
+    first = landed.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
+    apply_batches(store, batch_rows(landed).join(first, "batch_id"), ["first_arrival", "batch_id"])
+    return store.appended(OUTCOMES, OUTCOME_SCHEMA)
 
-    def handle(df: DataFrame, bid: int) -> None:
-        rows = batch_rows(df)
-        first = df.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
-        apply_batches(store, rows.join(first, "batch_id"), ["first_arrival", "batch_id"], f"stream-{bid}")
 
-    _run(log, folder, handle, mode="append")
-    return store.appended(OUTCOMES, OUTCOME_SCHEMA)
+def late_import_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Stored log rows whose batch was applied before they arrived, once each."""
+    folder = folder or job_folder(spark, "stream_import_batches", root)
+    store = ForumStore(spark, root, os.path.join(folder, "store"))
+    landed = spark.read.schema(INSERT_LOG_SCHEMA).parquet(os.path.join(folder, "landed"))
+    applied = store.appended(OUTCOMES, OUTCOME_SCHEMA).select("batch_id")
+    seen = store.appended(APPLIED_ROWS, APPLIED_ROWS_SCHEMA)
+    late = landed.join(applied, "batch_id", "left_semi").join(seen, ["batch_id", "seq"], "left_anti")
+    return batch_rows(late)
 
 
 STREAM_NUM_LIKES_SQL = """

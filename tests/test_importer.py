@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 
 from agora.plans import importer
-from agora.sources.tables import FORUM_TABLES
+from agora.sources.tables import FORUM_TABLES, INSERT_LOG_SCHEMA, tables_from_rows
 from forum_data import data_dir, duck
 
+NOON = datetime(2026, 3, 1, 12)
 REQUIRED = {
     "users": ("fname", "lname"),
     "questions": ("title", "body", "associated_author"),
@@ -81,6 +83,40 @@ def test_import_matches_sequential(spark, dataset):
     assert {r["batch_id"]: tuple(r)[1:] for r in again.collect()} == want
 
 
+def test_batches_that_refer_to_rows_of_the_same_log(spark):
+    """Users, then their questions, then likes of those, with rejected batches in between."""
+    folder = tempfile.mkdtemp(prefix="chain-")
+    stored = {"users": [(10, "a", "b")], "questions": [(20, "t", "b", 10)]}
+    tables = tables_from_rows(spark, stored)
+    for name in FORUM_TABLES:
+        tables.table(name).write.parquet(f"{folder}/in/{name}.parquet")
+    names = [f.name for f in INSERT_LOG_SCHEMA.fields]
+    log = []
+
+    def batch(number, table, *rows):
+        for seq, values in enumerate(rows, 1):
+            row = dict(batch_id=number, seq=seq, target_table=table, sent_at=NOON, arrived_at=NOON) | values
+            log.append(tuple(row.get(name) for name in names))
+
+    batch(1, "users", dict(fname="c", lname="d"), dict(fname="e", lname="f"))  # ids 11, 12
+    batch(2, "users", dict(fname="g"))  # rejected
+    batch(3, "questions", dict(title="t", body="b", associated_author=12))  # id 21
+    batch(4, "questions", dict(title="t", body="b", associated_author=13))  # rejected: nobody has id 13 yet
+    batch(5, "users", dict(fname="h", lname="i"))  # id 13
+    batch(6, "questions", dict(title="t", body="b", associated_author=13))  # id 22
+    batch(7, "questions_like", dict(question_id=22, user_id=13), dict(question_id=21, user_id=11))
+    batch(8, "questions_like", dict(question_id=23, user_id=13))  # rejected
+    batch(9, "replies", dict(subject_question_id=22, writer=12, body="r"))
+    batch(10, "replies", dict(subject_question_id=22, writer=12, body="r", parent_reply=1))
+    spark.createDataFrame(log, INSERT_LOG_SCHEMA).write.parquet(f"{folder}/in/insert_batches.parquet")
+    for name in (*FORUM_TABLES, "insert_batches"):
+        spark.read.parquet(f"{folder}/in/{name}.parquet").toPandas().to_parquet(f"{folder}/{name}.parquet")
+    want = sequential_import(folder)
+    assert [b for b in sorted(want) if not want[b][2]] == [2, 4, 8]
+    found = importer.import_insert_batches(spark, f"{folder}/in", f"{folder}/state").collect()
+    assert {r["batch_id"]: tuple(r)[1:] for r in found} == want
+
+
 def test_append_like_batch(spark):
     root = data_dir("sf0.001")
     folder = tempfile.mkdtemp(prefix="append-")

@@ -140,20 +140,35 @@ def test_streams_over_several_micro_batches(spark, monkeypatch):
     _same(dedup, insert_log.batch_rows(read_insert_log(spark, src)))
 
 
-def test_import_stream_over_several_micro_batches(spark, monkeypatch):
-    from pyspark.sql import Window
-
+def test_log_streams_do_not_depend_on_how_the_log_is_split(spark, monkeypatch):
     from test_importer import sequential_import
 
-    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
     src = data_dir("sf0.001")
     folder = tempfile.mkdtemp(prefix="split-")
-    # Every row of a batch goes to the file of the batch's first arrival, so no batch spans files.
-    first = F.unix_micros(F.min("arrived_at").over(Window.partitionBy("batch_id")))
-    _split_dataset(spark, src, folder + "/log", "insert_batches", "arrived_at", 3, key=first)
-    got = {r["batch_id"]: tuple(r)[1:] for r in
-           jobs.stream_import_batches(spark, folder + "/log", folder + "/s").collect()}
-    assert got == sequential_import(src, order="arrival")
+    # Rows are dealt to files by a hash, so batches and copies are spread over files read in any order.
+    _split_dataset(spark, src, folder + "/log", "insert_batches", "seq", 4, key=F.xxhash64("seq", "arrived_at"))
+    want = sequential_import(src, order="arrival")
+    rows = insert_log.batch_rows(read_insert_log(spark, src))
+    for files in (1, 64):
+        monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", files)
+        for _ in range(2):  # the second run resumes and finds nothing new
+            got = jobs.stream_import_batches(spark, folder + "/log", f"{folder}/import-{files}")
+            assert {r["batch_id"]: tuple(r)[1:] for r in got.collect()} == want
+            _same(jobs.stream_dedup_inserts(spark, folder + "/log", f"{folder}/dedup-{files}"), rows)
+        assert jobs.late_import_rows(spark, folder + "/log", f"{folder}/import-{files}").isEmpty()
+
+
+def test_rows_that_come_after_their_batch_are_listed(spark):
+    src = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="late-")
+    _split_dataset(spark, src, folder + "/log", "insert_batches", "seq", 2)
+    log = read_insert_log(spark, src)
+    jobs.stream_import_batches(spark, folder + "/log", folder + "/s")
+    late = log.limit(1).withColumn("seq", F.lit(999))
+    late.write.mode("append").parquet(folder + "/log/insert_batches.parquet")
+    outcomes = jobs.stream_import_batches(spark, folder + "/log", folder + "/s")
+    assert outcomes.count() == log.select("batch_id").distinct().count()
+    assert [r["seq"] for r in jobs.late_import_rows(spark, folder + "/log", folder + "/s").collect()] == [999]
 
 
 def test_hourly_stream_over_several_micro_batches(spark, monkeypatch):
