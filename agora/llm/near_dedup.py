@@ -30,7 +30,7 @@ SKETCH = 64
 #: Five standard deviations of a similarity estimated from a sketch, at a similarity of 0.8.
 SLACK = 0.25
 SHORT_LIST = 32
-CELL = 8
+CELL = 3
 
 
 def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:

@@ -1,33 +1,36 @@
 """Estimates with stated error bounds, computed in one pass with mergeable sketches.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Greenwald-Khanna summaries (``percentile_approx``); both are partial
+Distinct counts use HyperLogLog sketches, which stay a few bytes for small groups
+and are exact there, and quantiles use Greenwald-Khanna summaries (``percentile_approx``); both are partial
 aggregates, so every task summarizes its own rows and only the small
 summaries cross the network, however skewed the keys are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agora.operators.metrics import _users, author_karma_parts
 from agora.sources.tables import ForumTables
 
-# Relative standard deviation asked of HyperLogLog++; 1% keeps nearly every
-# estimate within 5% and all of them far inside 15%.
-DISTINCT_RSD = 0.01
+# 2^14 registers at most give a relative standard deviation of 0.8%.
+LOG_REGISTERS = 14
 # Accuracy of the quantile summary: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(LOG_REGISTERS)))
+
+
 def approx_distinct_likers(t: ForumTables) -> DataFrame:
     """Estimated number of distinct likers per liked question id."""
     return (
         t.questions_like.where(F.col("question_id").isNotNull())
         .groupBy("question_id")
-        .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("n"))
+        .agg(_distinct("user_id").alias("n"))
         .select("question_id", F.greatest(F.col("n"), F.lit(1)).cast("double").alias("est_likers"))
     )
 
@@ -67,7 +70,7 @@ def approx_distinct_title_karma(t: ForumTables) -> DataFrame:
     """Karma with the distinct-title count estimated; the likes received are exact."""
     likes = author_karma_parts(t).select("author", "likes_received")
     titles = t.questions.groupBy(F.col("associated_author").alias("author")).agg(
-        F.approx_count_distinct("title", DISTINCT_RSD).alias("est_titles")
+        _distinct("title").alias("est_titles")
     )
     users = _users(t)
     parts = likes.join(titles, "author")

@@ -115,8 +115,33 @@ def reply_walks(t: ForumTables) -> DataFrame:
 
 
 def reply_depth(t: ForumTables) -> DataFrame:
-    """Root, depth and chain end of every reply."""
-    return reply_walks(t).select("id", "chain", "root_id", "depth")
+    """Root, depth and chain end of every reply: ``(id, chain, root_id, depth)``.
+
+    Walks carry only the ancestor reached and its distance, so a long chain costs no more
+    per reply than a short one.  In every round some walk of an endless chain's length or
+    less ends; once none does, all that are left run in loops.
+    """
+    walks = cut_lineage(_initial_walks(t.replies).drop("path"))
+    n_open, before = walks.where(F.col("state") == OPEN).count(), None
+    while n_open and n_open != before:
+        ahead = walks.select(*[F.col(c).alias(f"a_{c}") for c in walks.columns])
+        jumps = F.col("state") == OPEN
+        stepped = walks.where(jumps).join(ahead, F.col("anc") == F.col("a_id")).select(
+            "id",
+            F.col("a_state").alias("state"),
+            F.col("a_anc").alias("anc"),
+            (F.col("dist") + F.col("a_dist")).alias("dist"),
+            F.col("a_root_id").alias("root_id"),
+        )
+        walks = cut_lineage(walks.where(~jumps).unionByName(stepped))
+        n_open, before = walks.where(F.col("state") == OPEN).count(), n_open
+    rooted = F.col("state") == "root"
+    return walks.select(
+        "id",
+        F.when(F.col("state") == OPEN, "cycle").otherwise(F.col("state")).alias("chain"),
+        F.when(rooted, F.col("root_id")).alias("root_id"),
+        F.when(rooted, F.col("dist")).cast("int").alias("depth"),
+    )
 
 
 def reply_ancestors(t: ForumTables) -> DataFrame:
@@ -167,7 +192,7 @@ def reply_descendant_counts(t: ForumTables) -> DataFrame:
 
 def question_thread_stats(t: ForumTables) -> DataFrame:
     """Per question: replies, top-level replies, deepest rooted reply and broken chains."""
-    walks = reply_walks(t).select("id", "chain", "depth")
+    walks = reply_depth(t).select("id", "chain", "depth")
     replies = t.replies.select("id", "subject_question_id", "parent_reply").where(
         F.col("id").isNotNull()
     )

@@ -30,7 +30,7 @@ from agora.functions.ranking import number_rows, running_totals
 from agora.operators.insert_log import batch_rows, max_id
 from agora.sources.storage import cut_lineage, job_folder
 from agora.sources.store import ForumStore
-from agora.sources.tables import FORUM_TABLES, REQUIRED_COLUMNS, read_insert_log
+from agora.sources.tables import FORUM_TABLES, REQUIRED_COLUMNS, export_version, read_insert_log
 
 # References a logged row may hold, per target table: (column, referenced table).
 LOG_REFERENCES: dict[str, tuple[tuple[str, str], ...]] = {
@@ -247,7 +247,7 @@ def import_insert_batches(
     under the session's checkpoint folder keyed by ``root``, so a rerun over
     the same data resumes instead of appending again.
     """
-    store = ForumStore(spark, root, folder or job_folder(spark, "import_insert_batches", root))
+    store = ForumStore(spark, root, folder or job_folder(spark, "import_insert_batches", root, export_version(spark, root)))
     rows = batch_rows(read_insert_log(spark, root))
     return apply_batches(store, rows, ["batch_id"])
 
@@ -261,7 +261,7 @@ def append_like_batch(
     user_id that exist.  A rejected or unknown batch writes nothing.
     """
     store = ForumStore(
-        spark, root, folder or job_folder(spark, "append_rows", root, str(batch_id))
+        spark, root, folder or job_folder(spark, "append_rows", root, export_version(spark, root), str(batch_id))
     )
     log = read_insert_log(spark, root)
     rows = batch_rows(

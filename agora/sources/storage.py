@@ -15,6 +15,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from agora import __version__
 
@@ -61,6 +62,20 @@ def job_folder(spark: SparkSession, job: str, *parts: str) -> str:
     return os.path.join(shared_folder(spark), "agora", job, digest)
 
 
+def stored_version(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of the files behind ``paths``.
+
+    Jobs that append to stored tables name their folder by it, so a new export at the
+    same place starts afresh instead of mixing with rows appended to the old one.
+    """
+    digest = hashlib.sha1()
+    for path in paths:
+        meta = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
+        one = spark.read.parquet(path).select(F.xxhash64(*meta).alias("file")).distinct()
+        digest.update(str(one.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]).encode())
+    return digest.hexdigest()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` to the shared checkpoint folder and cut its lineage.
 

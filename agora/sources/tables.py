@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from agora.sources.storage import stored_version
+
 FORUM_SCHEMAS: dict[str, T.StructType] = {
     "users": T.StructType(
         [
@@ -193,6 +195,11 @@ def read_table(
     return spark.read.schema(schema).parquet(path)
 
 
+def export_version(spark: SparkSession, root: str) -> str:
+    """Changes whenever one of the five stored forum tables is replaced."""
+    return stored_version(spark, *[table_path(root, name) for name in FORUM_TABLES])
+
+
 def load_tables(spark: SparkSession, root: str, *, verify_schema: bool = True) -> ForumTables:
     """Read the five forum tables of a dataset folder."""
     return ForumTables(

@@ -133,3 +133,12 @@ def test_thread_order(spark):
     for rid in order:
         if parent[rid] is not None:
             assert order.index(parent[rid]) < order.index(rid)
+
+
+def test_depth_of_a_chain_of_thousands(spark):
+    n = 3000
+    rows = [(i, 1, i - 1 if i > 1 else None, 1, "") for i in range(1, n + 1)]
+    loop = [(n + 1, 1, n + 3, 1, ""), (n + 2, 1, n + 1, 1, ""), (n + 3, 1, n + 2, 1, ""), (n + 4, 1, n + 3, 1, "")]
+    found = {r["id"]: tuple(r)[1:] for r in threads.reply_depth(tables_from_rows(spark, {"replies": rows + loop})).collect()}
+    assert all(found[i] == ("root", 1, i - 1) for i in range(1, n + 1))
+    assert all(found[n + i] == ("cycle", None, None) for i in range(1, 5))
