@@ -1,5 +1,5 @@
-"""Golden answers on three small forums: the original seed, an edge case set
-that satisfies every constraint, and the edge set plus rows that break them."""
+"""Golden answers on two small forums: edge cases that satisfy every constraint, and
+the same plus rows that break them."""
 
 from __future__ import annotations
 
@@ -8,17 +8,6 @@ import pytest
 from agora.operators import integrity, lookups, metrics, relations
 from agora.sources.tables import tables_from_rows
 
-# The forum's original seed data: 3 users, 2 questions, 4 follows, 3 replies, 5 likes.
-SEED = {
-    "users": [(1, "Adi", "K"), (2, "Joseph", "Kung"), (3, "Bob", "Smith")],
-    "questions": [(1, "How to create table?", "Please help", 1),
-                  (2, "How to create table???", "Please help more", 2)],
-    "question_follows": [(1, 3, 1), (2, 1, 2), (3, 3, 2), (4, 2, 1)],
-    "replies": [(1, 1, None, 3, "Drop out"), (2, 1, 1, 2, "Write a create statement"),
-                (3, 1, 1, 1, "Yeah that sounds right")],
-    "questions_like": [(1, 1, 1), (2, 1, 2), (3, 2, 1), (4, 2, 2), (5, 1, 3)],
-}
-
 # Made-up edge cases: shared and case-different names, a reused title, an
 # unliked question, repeated likes and follows, a grandchild, a reply under
 # another question's reply and a reply that is its own parent.
@@ -50,7 +39,7 @@ DIRTY = {
 @pytest.fixture(scope="module")
 def forums(spark):
     return {name: tables_from_rows(spark, rows) for name, rows in
-            (("seed", SEED), ("edge", EDGE), ("dirty", DIRTY))}
+            (("edge", EDGE), ("dirty", DIRTY))}
 
 
 def ids(df, col="id"):
@@ -58,17 +47,14 @@ def ids(df, col="id"):
 
 
 LOOKUPS = [
-    ("seed", lookups.user_by_id, 2, [2]), ("seed", lookups.user_by_id, 9, []),
-    ("seed", lookups.question_by_id, 1, [1]), ("seed", lookups.question_by_id, 9, []),
-    ("seed", lookups.reply_by_id, 3, [3]), ("seed", lookups.reply_by_id, None, []),
-    ("seed", lookups.like_by_id, 5, [5]), ("seed", lookups.like_by_id, 6, []),
-    ("seed", lookups.follow_by_id, 4, [4]), ("seed", lookups.follow_by_id, 5, []),
-    ("seed", lookups.questions_by_author, 1, [1]), ("seed", lookups.questions_by_author, 2, [2]),
-    ("seed", lookups.questions_by_author, 3, []),
-    ("seed", lookups.replies_by_user, 1, [3]), ("seed", lookups.replies_by_user, 2, [2]),
-    ("seed", lookups.replies_by_user, 3, [1]),
-    ("seed", lookups.replies_by_question, 1, [1, 2, 3]), ("seed", lookups.replies_by_question, 2, []),
-    ("seed", lookups.child_replies, 1, [2, 3]), ("seed", lookups.child_replies, 2, []),
+    ("edge", lookups.user_by_id, 2, [2]), ("edge", lookups.user_by_id, 9, []),
+    ("edge", lookups.question_by_id, 10, [10]), ("edge", lookups.question_by_id, 9, []),
+    ("edge", lookups.reply_by_id, 102, [102]), ("edge", lookups.reply_by_id, None, []),
+    ("edge", lookups.like_by_id, 5, [5]), ("edge", lookups.like_by_id, 8, []),
+    ("edge", lookups.follow_by_id, 3, [3]), ("edge", lookups.follow_by_id, 5, []),
+    ("edge", lookups.questions_by_author, 1, [10, 11, 12]), ("edge", lookups.questions_by_author, 4, []),
+    ("edge", lookups.replies_by_user, 2, [100, 102]), ("edge", lookups.replies_by_user, 5, []),
+    ("edge", lookups.replies_by_question, 13, []), ("edge", lookups.child_replies, 102, []),
     ("edge", lookups.replies_by_question, 10, [100, 101, 102]),
     ("edge", lookups.child_replies, 100, [101, 103]), ("edge", lookups.child_replies, 104, [104]),
     ("edge", lookups.child_replies, None, []),
@@ -81,25 +67,19 @@ def test_lookups(forums, forum, op, key, want):
 
 
 def test_names(forums):
-    assert ids(lookups.users_by_name(forums["seed"], "Bob", "Smith")) == [3]
-    assert ids(lookups.users_by_name(forums["seed"], "bob", "Smith")) == []
+    assert ids(lookups.users_by_name(forums["edge"], "Max", "Roe")) == [4]
+    assert ids(lookups.users_by_name(forums["edge"], "max", "Roe")) == []
     assert ids(lookups.users_by_name(forums["edge"], "Ada", "Lee")) == [1, 2]
     assert ids(lookups.users_by_name(forums["edge"], "Zoë", "O'Neil")) == [5]
 
 
 RELATIONS = [
-    ("seed", relations.likers, 1, [1, 2, 3]), ("seed", relations.likers, 2, [1, 2]),
-    ("seed", relations.liked_questions, 1, [1, 2]), ("seed", relations.liked_questions, 2, [1, 2]),
-    ("seed", relations.liked_questions, 3, [1]),
-    ("seed", relations.followers, 1, [2, 3]), ("seed", relations.followers, 2, [1, 3]),
-    ("seed", relations.followed_questions, 1, [2]), ("seed", relations.followed_questions, 2, [1]),
-    ("seed", relations.followed_questions, 3, [1, 2]),
-    ("seed", relations.question_author, 1, [1]), ("seed", relations.question_author, 2, [2]),
-    ("seed", relations.reply_author, 1, [3]), ("seed", relations.reply_author, 2, [2]),
-    ("seed", relations.reply_author, 3, [1]),
-    ("seed", relations.reply_question, 1, [1]), ("seed", relations.reply_question, 3, [1]),
-    ("seed", relations.reply_parent, 1, []), ("seed", relations.reply_parent, 2, [1]),
-    ("seed", relations.reply_parent, 3, [1]),
+    ("edge", relations.likers, 11, [3, 4]), ("edge", relations.liked_questions, 1, [10, 14]),
+    ("edge", relations.followers, 12, [1]), ("edge", relations.followed_questions, 1, [12]),
+    ("edge", relations.question_author, 10, [1]), ("edge", relations.question_author, 13, [2]),
+    ("edge", relations.reply_author, 100, [2]), ("edge", relations.reply_author, 103, [3]),
+    ("edge", relations.reply_question, 100, [10]), ("edge", relations.reply_question, 103, [11]),
+    ("edge", relations.reply_parent, 102, [101]),
     ("edge", relations.likers, 10, [1, 2, 2]), ("edge", relations.likers, 13, []),
     ("edge", relations.liked_questions, 2, [10, 10]), ("edge", relations.liked_questions, 5, []),
     ("edge", relations.followers, 13, [4, 4]), ("edge", relations.followed_questions, 4, [13, 13]),
@@ -115,7 +95,7 @@ def test_relations(forums, forum, op, key, want):
 
 
 COUNTS = [
-    ("seed", 1, 3), ("seed", 2, 2), ("seed", 9, 0),
+    ("edge", 9, 0), ("edge", 11, 2),
     ("edge", 10, 3), ("edge", 12, 0),
     ("dirty", 10, 3), ("dirty", 98, 1),
 ]
@@ -128,7 +108,7 @@ def test_num_likes(forums, forum, key, want):
 
 
 KARMA = [
-    ("seed", 1, 3.0), ("seed", 2, 2.0), ("seed", 3, None),
+    ("edge", 5, None),
     ("edge", 1, 2.5), ("edge", 2, 0.0), ("edge", 3, 2.0), ("edge", 4, None),
     ("dirty", 1, 3.0), ("dirty", 99, 0.0),
 ]
@@ -141,9 +121,7 @@ def test_average_karma(forums, forum, key, want):
 
 
 LEADERBOARDS = [
-    ("seed", metrics.most_liked, 1, [1]), ("seed", metrics.most_liked, 5, [1, 2]),
-    ("seed", metrics.most_liked, 0, []),
-    ("seed", metrics.most_followed, 1, [1]), ("seed", metrics.most_followed, 2, [1, 2]),
+    ("edge", metrics.most_liked, 0, []), ("edge", metrics.most_liked, 1, [10]), ("edge", metrics.most_followed, 1, [13]),
     ("edge", metrics.most_liked, 2, [10, 11]), ("edge", metrics.most_liked, 10, [10, 11, 14]),
     ("edge", metrics.most_liked, -1, [10, 11, 14]), ("edge", metrics.most_followed, 10, [13, 12]),
     ("dirty", metrics.most_liked, 10, [10, 11, 14]),
@@ -160,9 +138,8 @@ def test_dirty_question_scores_its_extra_like(forums):
     assert (top["id"], top["num_likes"]) == (10, 4)
 
 
-@pytest.mark.parametrize("forum", ["seed", "edge"])
-def test_checks_pass_on_valid_forums(forums, forum):
-    t = forums[forum]
+def test_checks_pass_on_a_valid_forum(forums):
+    t = forums["edge"]
     assert integrity.check_not_null(t).count() == 0
     assert integrity.check_primary_key(t).count() == 0
     assert integrity.check_foreign_keys(t).count() == 0
