@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agora.operators import (
+    activity,
     graph,
     insert_log,
     integrity,
@@ -33,6 +34,7 @@ DEFAULT_FOLLOW = 7
 DEFAULT_NAME = ("Дота", "Dellenañlis")
 DEFAULT_TOP_N = 10
 DEFAULT_LIKE_BATCH = 7
+DEFAULT_SINCE = "2026-01-01"
 
 
 def load_forum_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -329,3 +331,27 @@ def unanswered_questions(spark: SparkSession, root: str) -> DataFrame:
 
 def question_thread_order(spark: SparkSession, root: str) -> DataFrame:
     return threads.question_thread_order(load_tables(spark, root))
+
+
+def _times(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {clock: activity.read_times(spark, root, clock) for _, _, clock in activity.ACTIONS}
+
+
+def daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    return activity.daily_activity(load_tables(spark, root), _times(spark, root))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.user_retention(load_tables(spark, root), _times(spark, root))
+
+
+def time_to_first_reply(spark: SparkSession, root: str) -> DataFrame:
+    return activity.time_to_first_reply(load_tables(spark, root), _times(spark, root))
+
+
+def follow_digest(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) -> DataFrame:
+    return activity.follow_digest(load_tables(spark, root), _times(spark, root), since)
+
+
+def author_follow_graph_components(spark: SparkSession, root: str) -> DataFrame:
+    return graph.author_follow_components(load_tables(spark, root))

@@ -18,6 +18,10 @@ FORUM_AND_LOG = (
     "replies",
     "questions_like",
     "insert_batches",
+    "question_times",
+    "reply_times",
+    "like_times",
+    "follow_times",
 )
 
 

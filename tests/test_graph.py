@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from agora.operators import graph
 from agora.plans import reports
+from agora.sources.tables import tables_from_rows
 from forum_data import data_dir, duck
 
 EDGES_SQL = """
@@ -65,3 +67,13 @@ def test_pagerank_matches_power_iteration(spark, dataset):
     assert abs(sum(got.values()) - 1) < 1e-9
     for v, i in index.items():
         assert abs(got[v] - x[i]) <= 1e-9 * max(1.0, x[i] * n)
+
+
+def test_follow_communities(spark):
+    rows = {
+        "users": [(i, "a", "b") for i in (1, 2, 3, 4, 5, 6)],
+        "questions": [(10, "t", "b", 1), (11, "t", "b", 3), (11, "u", "b", 4), (12, "t", "b", 5), (13, "t", "b", 99)],
+        "question_follows": [(1, 2, 10), (2, 2, 11), (3, 5, 12), (4, 6, 13), (5, 98, 12), (6, 2, 10)],
+    }
+    found = graph.author_follow_components(tables_from_rows(spark, rows)).collect()
+    assert {tuple(r) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 6)}
