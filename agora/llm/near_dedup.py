@@ -10,8 +10,8 @@ Two similar sketches have so many values in common that each must have one of th
 among its rarest values.  Only those enter the inverted lists, which keeps passages
 that many unlike documents share out of them.  What remains of a long list is one
 large family of similar texts.  It is not paired in full: every member is compared
-with the family's most typical member and with a few others, differently for each
-value that the members share.
+with a few of the most typical members, which share most of their text with the others,
+and with others drawn anew for each value that the members share.
 """
 
 from __future__ import annotations
@@ -30,7 +30,10 @@ SKETCH = 64
 #: Five standard deviations of a similarity estimated from a sketch, at a similarity of 0.8.
 SLACK = 0.25
 SHORT_LIST = 32
-CELL = 3
+#: How many typical members of a long list all others are compared with.
+TYPICAL = 4
+#: About how many members of a long list are also compared with each other.
+CELL = 2
 
 
 def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
@@ -115,8 +118,21 @@ def _candidates(classes: DataFrame, share: float) -> DataFrame:
         lists.select("value", "cell", F.col("doc").alias("b")), ["value", "cell"]
     )
     long_lists = lists.where(F.col("docs") > SHORT_LIST)
-    typical = long_lists.groupBy("value").agg(F.min(F.struct(-F.col("shared"), "doc"))["doc"].alias("a"))
-    to_typical = long_lists.select("value", F.col("doc").alias("b")).join(typical, "value")
+    group = F.pmod(F.xxhash64("doc"), F.lit(TYPICAL))
+    typical = (
+        long_lists.groupBy("value", group)
+        .agg(F.min(F.struct(-F.col("shared"), "doc"))["doc"].alias("a"))
+        .groupBy("value")
+        .agg(F.collect_list("a").alias("typical"))
+    )
+    # A family's lists mostly have the same typical members, so they are merged for each document first.
+    to_typical = (
+        long_lists.select("value", F.col("doc").alias("b"))
+        .join(typical, "value")
+        .groupBy("b")
+        .agg(F.flatten(F.collect_set("typical")).alias("typical"))
+        .select("b", F.explode(F.array_distinct("typical")).alias("a"))
+    )
     ordered = to_typical.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return near.where("a < b").select("a", "b").union(ordered.where("a < b")).distinct()
 
@@ -133,7 +149,7 @@ def _similar(pairs: DataFrame, classes: DataFrame, share: float) -> DataFrame:
 def _confirmed(rows: DataFrame, pairs: DataFrame, words: int, share: float) -> DataFrame:
     """Pairs whose full shingle sets overlap by ``share``."""
     pairs = cut_lineage(pairs)
-    named = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
