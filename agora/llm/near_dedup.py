@@ -8,10 +8,10 @@ sets of the remaining pairs decide.  Linked classes form components.
 
 Two similar sketches have so many values in common that each must have one of them
 among its rarest values.  Only those enter the inverted lists, which keeps passages
-that many unlike documents share out of them.  What remains of a long list is one
-large family of similar texts.  It is not paired in full: every member is compared
-with a few of the most typical members, which share most of their text with the others,
-and with others drawn anew for each value that the members share.
+that many unlike documents share out of them.  The members of a short list are paired.
+Long lists that overlap make up a family of texts with much in common, where nearly all
+pairs are candidates.  Its members are compared by their full sets, all with all, in
+blocks that give back no more than one link for each member.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ SKETCH = 64
 #: Five standard deviations of a similarity estimated from a sketch, at a similarity of 0.8.
 SLACK = 0.25
 SHORT_LIST = 32
-#: How many typical members of a long list all others are compared with.
-TYPICAL = 4
-#: About how many members of a long list are also compared with each other.
-CELL = 2
+#: About how many members of a family, and bytes of their sets, are compared with as many others in one task.
+CELL = 256
+CELL_BYTES = 8 << 20
+_COLUMNS = 4096
 
 
 def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
@@ -63,7 +63,12 @@ def near_duplicates(
         .groupBy("content")
         .agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"))
     )
-    links = cut_lineage(_confirmed(rows, _similar(_candidates(classes, share), classes, share), shingle_words, share))
+    lists = _inverted_lists(classes, share)
+    pairs = cut_lineage(_similar(_candidates(lists), classes, share))
+    families = _families(lists)
+    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(families.select("doc")).distinct()
+    sets = _full_sets(rows.join(named, "doc_id", "left_semi"), shingle_words)
+    links = cut_lineage(_confirmed(pairs, sets, share).union(_links_in_families(families, sets, share)))
     found = (
         sketches.join(classes.select("content", "doc"), "content", "left")
         .join(connected_components(links), "doc", "left")
@@ -98,43 +103,36 @@ def _least_common(size: Column, share: float) -> Column:
     return F.least(F.ceil(size * share), F.lit(int(SKETCH * (share - SLACK))))
 
 
-def _candidates(classes: DataFrame, share: float) -> DataFrame:
-    """Pairs of classes (a < b) that share one of their rarest sketch values."""
+def _inverted_lists(classes: DataFrame, share: float) -> DataFrame:
+    """Each class under its rarest sketch values, with the number of ``docs`` that have the value."""
     size = F.size("sketch")
     values = classes.select(
         "doc", (size - _least_common(size, share) + 1).alias("rarest"), size.alias("size"), F.explode("sketch").alias("value")
     )
     common = values.groupBy("value").agg(F.count("*").alias("docs")).where("docs > 1")
     own = Window.partitionBy("doc")
-    lists = cut_lineage(
+    return cut_lineage(
         values.join(common, "value")
         .withColumn("shared", F.count("*").over(own))
         .withColumn("place", F.row_number().over(own.orderBy("docs", "value")))
         .where("place <= rarest - (size - shared)")
-        .withColumn("cells", F.when(F.col("docs") > SHORT_LIST, F.ceil(F.col("docs") / CELL)).otherwise(1))
-        .select("value", "doc", "docs", "shared", F.pmod(F.xxhash64("value", "doc"), "cells").alias("cell"))
-    )
-    near = lists.select("value", "cell", F.col("doc").alias("a")).join(
-        lists.select("value", "cell", F.col("doc").alias("b")), ["value", "cell"]
+        .select("value", "doc", "docs")
     )
+
+
+def _candidates(lists: DataFrame) -> DataFrame:
+    """Pairs of classes (a < b) that meet in a short list."""
+    short = lists.where(F.col("docs") <= SHORT_LIST)
+    side = lambda name: short.select("value", F.col("doc").alias(name))
+    return side("a").join(side("b"), "value").where("a < b").select("a", "b").distinct()
+
+
+def _families(lists: DataFrame) -> DataFrame:
+    """Classes that long lists connect, each ``doc`` with its ``family``."""
     long_lists = lists.where(F.col("docs") > SHORT_LIST)
-    group = F.pmod(F.xxhash64("doc"), F.lit(TYPICAL))
-    typical = (
-        long_lists.groupBy("value", group)
-        .agg(F.min(F.struct(-F.col("shared"), "doc"))["doc"].alias("a"))
-        .groupBy("value")
-        .agg(F.collect_list("a").alias("typical"))
-    )
-    # A family's lists mostly have the same typical members, so they are merged for each document first.
-    to_typical = (
-        long_lists.select("value", F.col("doc").alias("b"))
-        .join(typical, "value")
-        .groupBy("b")
-        .agg(F.flatten(F.collect_set("typical")).alias("typical"))
-        .select("b", F.explode(F.array_distinct("typical")).alias("a"))
-    )
-    ordered = to_typical.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return near.where("a < b").select("a", "b").union(ordered.where("a < b")).distinct()
+    first = long_lists.groupBy("value").agg(F.min("doc").alias("a"))
+    members = long_lists.join(first, "value").select("a", F.col("doc").alias("b")).where("a < b")
+    return connected_components(members.distinct()).withColumnRenamed("component", "family")
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, share: float) -> DataFrame:
@@ -146,10 +144,8 @@ def _similar(pairs: DataFrame, classes: DataFrame, share: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(estimate >= share - SLACK).select("a", "b")
 
 
-def _confirmed(rows: DataFrame, pairs: DataFrame, words: int, share: float) -> DataFrame:
-    """Pairs whose full shingle sets overlap by ``share``."""
-    pairs = cut_lineage(pairs)
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+def _full_sets(rows: DataFrame, words: int) -> DataFrame:
+    """The shingle set of each ``doc`` as the bytes of its sorted hashes."""
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,6 +153,12 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, words: int, share: float) -> D
                 sets = pa.array([s.tobytes() for s in shingle_sets(texts, words)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(texts.first, len(texts)), sets], ["doc", "members"])
 
+    return cut_lineage(rows.select("doc_id", "text").mapInArrow(full_sets, "doc long, members binary"))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, share: float) -> DataFrame:
+    """Pairs whose full shingle sets overlap by ``share``."""
+
     @F.arrow_udf("boolean")
     def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
         percent = round(100 * share)
@@ -167,12 +169,68 @@ def _confirmed(rows: DataFrame, pairs: DataFrame, words: int, share: float) -> D
             linked.append(100 * common >= percent * (len(a) + len(b) - common))
         return pa.array(linked, pa.bool_())
 
-    texts = rows.join(named, "doc_id", "left_semi").select("doc_id", "text")
-    sets = cut_lineage(texts.mapInArrow(full_sets, "doc long, members binary"))
     side = lambda name: sets.select(F.col("doc").alias(name), F.col("members").alias(f"set_{name}"))
     return pairs.join(side("a"), "a").join(side("b"), "b").where(overlap("set_a", "set_b")).select("a", "b")
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.zeros((len(sets), len(sets)))
+    shared = holders[column] > 1
+    owner, column = owner[shared], (np.cumsum(holders > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
+        a, b = np.searchsorted(column, [first, first + _COLUMNS])
+        holds = np.zeros((len(sets), _COLUMNS), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        common += holds @ holds.T
+    np.fill_diagonal(common, [len(s) for s in sets])
+    return common
+
+
+def first_reached(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links the first row that a chain of them reaches."""
+    first = np.full(len(linked), -1)
+    for i in range(len(linked)):
+        if first[i] < 0:
+            reached = np.arange(len(linked)) == i
+            while not np.array_equal(wider := reached | linked[reached].any(axis=0), reached):
+                reached = wider
+            first[reached] = i
+    return first
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame, share: float) -> DataFrame:
+    """Links (a, b) that connect the same members of each family as all pairs that overlap by ``share``.
+
+    A family is dealt into cells, and every two cells meet in one block.
+    """
+    percent = round(100 * share)
+
+    def compare(block: pa.Table) -> pa.Table:
+        docs = block["doc"].to_numpy()
+        members = [np.frombuffer(x.as_buffer(), np.int64) for x in block["members"]]
+        common, sizes = common_counts(members), np.array([len(s) for s in members])
+        first = first_reached(100 * common >= percent * (sizes[:, None] + sizes - common))
+        later = first != np.arange(len(first))
+        return pa.table({"a": docs[first[later]], "b": docs[later]})
+
+    filled = families.join(sets, "doc")
+    cells = F.ceil(F.greatest(F.count("*") / CELL, F.sum(F.octet_length("members")) / CELL_BYTES))
+    return (
+        filled.join(filled.groupBy("family").agg(cells.alias("cells")), "family")
+        .withColumn("cell", F.pmod(F.xxhash64("doc"), "cells"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)))
+        .where("cell != other OR cells = 1")
+        .select("family", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"), "doc", "members")
+        .groupBy("family", "low", "high")
+        .applyInArrow(compare, "a long, b long")
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest id that each linked ``doc`` reaches, as ``component``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 
@@ -86,6 +87,21 @@ def test_a_large_family_of_copies_is_one_component(spark):
     assert {r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def form_letters(n):
+    """Made-up letters of 20 sentences, 6 of which are chosen from 8 variants each."""
+    draw = random.Random(3)
+    sentence = lambda name: " ".join(f"{name}w{i}" for i in range(12))
+    return [
+        " ".join(sentence(f"s{i}v{draw.randrange(8)}" if i % 3 == 1 and i < 18 else f"s{i}") for i in range(20)) for _ in range(n)
+    ]
+
+
+def test_links_among_form_letters_are_complete(spark):
+    texts = form_letters(600)
+    found = by_id(near_duplicates(documents(spark, texts)))
+    assert [found[i]["component_id"] for i in range(len(texts))] == near_components(texts, 5, 80)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20], "a long, b long")
     found = {r["doc"]: r["component"] for r in connected_components(links).collect()}
