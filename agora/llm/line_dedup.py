@@ -2,7 +2,8 @@
 
 Every two consecutive lines have a hash.  Of any two neighbouring hashes the smaller
 one is a fingerprint, so each run of three lines has a fingerprint, and equal runs
-have the same one.  Fingerprints are joined by their first occurrence; from there a
+have the same one.  Long passages may stand on fewer lines, so each line of many words
+and each two lines that have as many together are fingerprints too.  Fingerprints are joined by their first occurrence; from there a
 match is extended line by line in both directions, and the later run is deleted.
 """
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from agora.llm.text_arrays import keep_spans, line_bounds, mix, slices, span_hashes, window_hashes
+from agora.llm.text_arrays import keep_spans, line_bounds, mix, slices, span_hashes, window_hashes, word_bounds
 from agora.sources.storage import cut_lineage
 
 GRAM = 2
@@ -40,11 +41,11 @@ def extend(lines: np.ndarray, earlier: np.ndarray, place: int, match: int) -> tu
 
 
 def remove_repeated_lines(
-    docs: DataFrame, window: int = 2, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, window: int = 2, id_column: str = "doc_id", text_column: str = "text", long_words: int = 50
 ) -> DataFrame:
     """Every document without the runs of lines that repeat an earlier run.
 
-    A run has at least ``window`` + 1 lines and equals the lines around the first
+    A run has at least ``window`` + 1 lines or ``long_words`` words and equals the lines around the first
     occurrence of one of its fingerprints, in a document with a smaller id or further
     up in the same one.  The first occurrence stays.
 
@@ -59,26 +60,34 @@ def remove_repeated_lines(
             for texts in slices(batch.column(1)):
                 starts, ends, before = line_bounds(texts)
                 hashes = mix(span_hashes(texts.data, starts, ends)).view(np.int64)
+                first_bytes = word_bounds(texts)[0]
+                words = (np.searchsorted(first_bytes, ends) - np.searchsorted(first_bytes, starts)).astype(np.int32)
                 places, prints = [], []
                 for a, b in zip(before[:-1], before[1:]):
                     grams = window_hashes(hashes[a:b].view(np.uint64), GRAM)
-                    places.append(fingerprints(grams, window).astype(np.int32))
-                    prints.append(grams[places[-1]].view(np.int64))
-                lines = pa.ListArray.from_arrays(pa.array(before.astype(np.int32)), pa.array(hashes))
+                    long_lines = np.flatnonzero(words[a:b] >= long_words)
+                    long_pairs = np.flatnonzero(words[a:b][:-1] + words[a:b][1:] >= long_words)
+                    chosen = np.union1d(fingerprints(grams, window), long_pairs)
+                    places.append(np.r_[chosen, long_lines].astype(np.int32))
+                    prints.append(np.r_[grams[chosen].view(np.int64), hashes[a:b][long_lines]])
+                offsets = pa.array(before.astype(np.int32))
+                lines, words = (pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (hashes, words))
                 columns = [pa.array(places, pa.list_(pa.int32())), pa.array(prints, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first, len(texts)), lines, *columns],
-                    ["doc_id", "lines", "places", "prints"],
+                    [batch.column(0).slice(texts.first, len(texts)), lines, words, *columns],
+                    ["doc_id", "lines", "words", "places", "prints"],
                 )
 
     @F.arrow_udf("array<int>")
-    def runs(lines: pa.Array, earlier: pa.Array, places: pa.Array, matches: pa.Array) -> pa.Array:
+    def runs(lines: pa.Array, words: pa.Array, earlier: pa.Array, places: pa.Array, matches: pa.Array) -> pa.Array:
         found = []
         for row in range(len(lines)):
             here, there = lines[row].values.to_numpy(), earlier[row].values.to_numpy()
             pairs = zip(places[row].values.to_pylist(), matches[row].values.to_pylist())
             spans = {extend(here, there, place, match) for place, match in pairs}
-            found.append([x for a, b in sorted(spans) if b - a >= window + GRAM - 1 for x in (a, b)])
+            total = np.r_[0, np.cumsum(words[row].values.to_numpy())]
+            enough = lambda a, b: b - a >= window + GRAM - 1 or total[b] - total[a] >= long_words
+            found.append([x for a, b in sorted(spans) if b > a and enough(a, b) for x in (a, b)])
         return pa.array(found, pa.list_(pa.int32()))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +113,7 @@ def remove_repeated_lines(
                 )
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    schema = "doc_id long, lines array<long>, places array<int>, prints array<long>"
+    schema = "doc_id long, lines array<long>, words array<int>, places array<int>, prints array<long>"
     read_lines = cut_lineage(rows.mapInArrow(read, schema))
     marks = read_lines.select("doc_id", F.explode(F.arrays_zip("places", "prints")).alias("mark")).select(
         "doc_id", F.col("mark.places").alias("place"), F.col("mark.prints").alias("print")
@@ -116,12 +125,12 @@ def remove_repeated_lines(
         .groupBy("doc_id", F.col("first.doc_id").alias("earlier_id"))
         .agg(F.collect_list("place").alias("places"), F.collect_list("first.place").alias("matches"))
     )
-    lines = read_lines.select("doc_id", "lines").dropDuplicates(["doc_id"])
+    lines = read_lines.select("doc_id", "lines", "words").dropDuplicates(["doc_id"])
     earlier = lines.select(F.col("doc_id").alias("earlier_id"), F.col("lines").alias("earlier"))
     spans = (
         matches.join(lines, "doc_id")
         .join(earlier, "earlier_id")
-        .select("doc_id", runs("lines", "earlier", "places", "matches").alias("runs"))
+        .select("doc_id", runs("lines", "words", "earlier", "places", "matches").alias("runs"))
         .where(F.size("runs") > 0)
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("runs")).alias("runs"))

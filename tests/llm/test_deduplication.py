@@ -126,6 +126,15 @@ def test_repeated_runs_of_lines(spark):
     assert found[1]["text"] == "other\nend" and found[2]["text"] == "one\ntwo"
 
 
+def test_repeated_long_passages_on_one_or_two_lines(spark):
+    passage = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    one, half, rest, short = passage("a", 50), passage("b", 30), passage("c", 20), passage("d", 49)
+    texts = [f"start\n{one}\nmiddle\n{half}\n{rest}\nmore\n{short}", one, f"x\n{one}\ny", f"{half}\n{rest}", f"z\n{half}", short]
+    found = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert [found[i]["n_removed"] for i in range(6)] == [0, 1, 1, 2, 0, 0]
+    assert found[2]["text"] == "x\ny"
+
+
 @pytest.mark.parametrize(
     "operator", [exact_duplicates, near_duplicates, remove_repeated_passages, remove_repeated_lines]
 )
