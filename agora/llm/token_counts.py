@@ -3,9 +3,9 @@
 The vocabulary's merge rules become a deterministic transducer over bytes.
 Reading a byte moves it to the next state and emits how much the number of
 tokens of the text read so far changes, so a text's count is the sum of what
-its bytes emit.  Texts are read in short chunks, all at once: each chunk maps
-an entry state to an exit state and a count, and neighbouring maps are composed
-until every chunk was entered in the state its predecessor left.
+its bytes emit.  Long words are read in short chunks, all at once and each from the
+start state.  Chunks whose predecessor ended in another state are read again from
+that one, until every chunk was entered in the state its predecessor left.
 
 What a state remembers: for each earlier position from which a token may still
 be under way, the last token of the best split before that position.  The
