@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, substring_dedup, token_counts, toxicity
+from agora.llm import decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, secret_scan, substring_dedup, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -77,3 +77,17 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """How many lines of each document repeat an earlier run of lines, with a checksum of what stays."""
     found = line_dedup.remove_repeated_lines(documents(spark, root))
     return found.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many credentials each document holds, and where they stand."""
+    base = secret_scan.KINDS[:3]
+    found = documents(spark, root).select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(as_text(F.filter("found", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        as_text(F.col("found")).alias("spans"),
+    )
