@@ -84,10 +84,10 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
     base = secret_scan.KINDS[:3]
     found = documents(spark, root).select("doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
     as_text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("found", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in base]
+    of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
-        *counts,
+        *(of_kind(kind).alias(f"n_{kind}") for kind in base),
         F.sha2(as_text(F.filter("found", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         as_text(F.col("found")).alias("spans"),
     )
