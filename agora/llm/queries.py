@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, secret_scan, substring_dedup, token_counts, toxicity
+from agora.llm import collocations, decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, secret_scan, substring_dedup, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -91,3 +91,8 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(as_text(F.filter("found", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         as_text(F.col("found")).alias("spans"),
     )
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The words that stand together most firmly in each language."""
+    return collocations.collocations(documents(spark, root))

@@ -101,6 +101,25 @@ def keep_spans(texts: Texts, bounds: tuple[np.ndarray, np.ndarray, np.ndarray],
     return pa.Array.from_buffers(pa.large_string(), len(texts), buffers).cast(pa.string())
 
 
+def joined_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All words one after another with a blank behind each, and where each begins and the last one ends.
+
+    A run of words from ``i`` to ``j`` is ``joined[at[i] : at[j + 1] - 1]``.
+    """
+    at = np.r_[0, np.cumsum(ends - starts + 1)]
+    source = np.arange(at[-1]) + np.repeat(starts - at[:-1], ends - starts + 1)
+    joined = np.r_[data, np.uint8(0x20)][source]
+    joined[at[1:] - 1] = 0x20
+    return joined, at
+
+
+def span_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte spans as an Arrow array of strings."""
+    at = np.r_[0, np.cumsum(ends - starts)].astype(np.int64)
+    source = np.arange(at[-1]) + np.repeat(starts - at[:-1], ends - starts)
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(at), pa.py_buffer(data[source])])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 bits; equal inputs stay equal."""
     values = values ^ (values >> np.uint64(32))
