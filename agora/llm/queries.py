@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from agora.llm import collocations, decontamination, exact_dedup, language_id, line_dedup, near_dedup, packing, secret_scan, substring_dedup, token_counts, toxicity
+from agora.llm import collocations, decontamination, exact_dedup, language_id, lexical_search, line_dedup, near_dedup, packing, secret_scan, substring_dedup, token_counts, toxicity
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -96,3 +96,8 @@ def leaked_secrets(spark: SparkSession, root: str) -> DataFrame:
 def common_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The words that stand together most firmly in each language."""
     return collocations.collocations(documents(spark, root))
+
+
+def benchmark_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The documents whose words match each benchmark item best."""
+    return lexical_search.rank_documents(documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
