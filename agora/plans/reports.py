@@ -21,6 +21,7 @@ from agora.operators import (
     similarity,
     sketches,
     threads,
+    timing,
 )
 from agora.plans import importer
 from agora.sources.tables import FORUM_TABLES, check_every_file, load_tables, read_insert_log
@@ -355,3 +356,11 @@ def follow_digest(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) ->
 
 def author_follow_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return graph.author_follow_components(load_tables(spark, root))
+
+
+def likes_when_replied(spark: SparkSession, root: str) -> DataFrame:
+    return timing.likes_when_replied(load_tables(spark, root), _times(spark, root))
+
+
+def coordinated_likers(spark: SparkSession, root: str, minutes: int = 30, m: int = 2) -> DataFrame:
+    return timing.coordinated_likers(load_tables(spark, root), _times(spark, root), minutes, m)
