@@ -12,7 +12,9 @@ at a time.  Most references resolve against the tables as they stand.  A
 reference can only point to a row appended earlier in the same run if its
 value lies just above the table's largest id, within the number of logged
 rows for that table; only those references wait for the outcome of earlier
-batches, and each pass settles at least the earliest undecided batch.
+batches.  Undecided batches count as accepted until a reference fails even so;
+then what follows is checked again, so a long chain of replies to new replies
+takes no more passes than a short one, unless its batches fail one by one.
 Outcomes and appended rows are written as parts of a ``ForumStore`` and
 published by one commit record, so a stopped run appends nothing and a rerun
 skips every batch an earlier run committed.
@@ -28,9 +30,9 @@ from pyspark.sql import types as T
 
 from agora.functions.ranking import number_rows, running_totals
 from agora.operators.insert_log import batch_rows, max_id
-from agora.sources.storage import cut_lineage, job_folder
+from agora.sources.storage import cut_lineage
 from agora.sources.store import ForumStore
-from agora.sources.tables import FORUM_TABLES, REQUIRED_COLUMNS, read_insert_log
+from agora.sources.tables import FORUM_TABLES, REQUIRED_COLUMNS, export_folder, read_insert_log
 
 # References a logged row may hold, per target table: (column, referenced table).
 LOG_REFERENCES: dict[str, tuple[tuple[str, str], ...]] = {
@@ -157,8 +159,17 @@ def apply_batches(
         )
         return b.withColumn("status", status).drop("bad", "pending")
 
-    status = cut_lineage(statuses(refs))
-    while status.where(F.col("status") == "pending").limit(1).count() > 0:
+    status, rejected = cut_lineage(statuses(refs)), None
+    while True:
+        counts = {r["status"]: r["count"] for r in status.groupBy("status").count().collect()}
+        if "pending" not in counts:
+            break
+        if counts.get("rejected", 0) == rejected:
+            # Nothing fails if all undecided batches are accepted, so each of them in turn is.
+            decided = F.when(F.col("status") == "pending", "accepted").otherwise(F.col("status"))
+            status = status.withColumn("status", decided)
+            break
+        rejected = counts.get("rejected", 0)
         refs = cut_lineage(_settle(refs, status, order, top_col))
         status = cut_lineage(statuses(refs))
 
@@ -244,10 +255,10 @@ def import_insert_batches(
     """Apply the whole insert log of ``root`` in ascending batch_id; per-batch outcomes.
 
     ``folder`` holds the appended parts and outcomes; by default a folder
-    under the session's checkpoint folder keyed by ``root``, so a rerun over
-    the same data resumes instead of appending again.
+    under the session's checkpoint folder for this export of ``root``, so a rerun
+    resumes instead of appending again, and a new export starts afresh.
     """
-    store = ForumStore(spark, root, folder or job_folder(spark, "import_insert_batches", root))
+    store = ForumStore(spark, root, folder or export_folder(spark, "import_insert_batches", root))
     rows = batch_rows(read_insert_log(spark, root))
     return apply_batches(store, rows, ["batch_id"])
 
@@ -261,7 +272,7 @@ def append_like_batch(
     user_id that exist.  A rejected or unknown batch writes nothing.
     """
     store = ForumStore(
-        spark, root, folder or job_folder(spark, "append_rows", root, str(batch_id))
+        spark, root, folder or export_folder(spark, "append_rows", root, str(batch_id))
     )
     log = read_insert_log(spark, root)
     rows = batch_rows(

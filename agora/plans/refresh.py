@@ -21,9 +21,8 @@ from agora.operators import metrics
 from agora.operators.insert_log import batch_rows
 from agora.plans.importer import apply_batches
 from agora.sources.changelog import ChangelogTable
-from agora.sources.storage import job_folder
 from agora.sources.store import ForumStore
-from agora.sources.tables import FORUM_SCHEMAS, load_tables, read_insert_log
+from agora.sources.tables import FORUM_SCHEMAS, export_folder, load_tables, read_insert_log
 
 COUNTS_SCHEMA = T.StructType(
     [T.StructField("question_id", T.LongType()), T.StructField("num_likes", T.LongType())]
@@ -77,7 +76,7 @@ def merge_appended_likes(store: ForumStore, counts: ChangelogTable) -> None:
 
 def refresh_like_counts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Like counts per question after importing the insert log of ``root``."""
-    folder = folder or job_folder(spark, "refresh_like_counts", root)
+    folder = folder or export_folder(spark, "refresh_like_counts", root)
     store = ForumStore(spark, root, os.path.join(folder, "store"))
     counts = ChangelogTable(spark, os.path.join(folder, "counts"), COUNTS_SCHEMA, ["question_id"])
     if not counts.committed():

@@ -68,12 +68,11 @@ def stored_version(spark: SparkSession, *paths: str) -> str:
     Jobs that append to stored tables name their folder by it, so a new export at the
     same place starts afresh instead of mixing with rows appended to the old one.
     """
-    digest = hashlib.sha1()
-    for path in paths:
-        meta = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
-        one = spark.read.parquet(path).select(F.xxhash64(*meta).alias("file")).distinct()
-        digest.update(str(one.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]).encode())
-    return digest.hexdigest()
+    meta = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
+    # No column is read, so the scan only opens the files' footers.
+    files = spark.read.schema("id bigint").parquet(*paths).select(F.xxhash64(*meta).alias("file")).distinct()
+    total = files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha1(str(total).encode()).hexdigest()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

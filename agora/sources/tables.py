@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from agora.sources.storage import stored_version
+from agora.sources.storage import job_folder, stored_version
 
 FORUM_SCHEMAS: dict[str, T.StructType] = {
     "users": T.StructType(
@@ -112,6 +113,10 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
 )
 
 
+# How many files have their footers read at the same time.
+FOOTERS_AT_ONCE = 32
+
+
 class SchemaMismatch(ValueError):
     """A stored file lacks a declared column or stores it with another type."""
 
@@ -162,26 +167,20 @@ def check_stored_schema(spark: SparkSession, path: str, declared: T.StructType)
         raise SchemaMismatch(f"{path}: " + "; ".join(problems))
 
 
-def check_every_file(spark: SparkSession, root: str, name: str) -> None:
+def check_every_file(spark: SparkSession, path: str, declared: T.StructType) -> None:
     """Fail if any part file of a table lacks a declared column or stores it with another type.
 
-    A column missing from a file reads as null there.  So one pass counts the values of
-    every column in every file, and only the files where a column has none (or that have
-    no rows) need their own footer read.
+    Spark takes a table's schema from one file, reads columns that others lack as null and
+    widens narrower types, so every file's own footer is compared.  Footers are read by
+    Spark, wherever the files lie, and many at a time; no data is.
     """
-    schema = FORUM_SCHEMAS[name]
-    path = table_path(root, name)
-    check_stored_schema(spark, path, schema)
-    stored = spark.read.schema(schema).parquet(path)
-    files = set(stored.inputFiles())
-    if len(files) == 1:
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    if len(files) < 2:
+        check_stored_schema(spark, path, declared)
         return
-    full = F.lit(True)
-    for column in schema.fieldNames():
-        full = full & (F.count(column) > 0)
-    counted = stored.groupBy(F.col("_metadata.file_path").alias("file")).agg(full.alias("full")).where("full")
-    for file in sorted(files - {row["file"] for row in counted.collect()}):
-        check_stored_schema(spark, file, schema)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for _ in pool.map(lambda file: check_stored_schema(spark, unquote(file), declared), files):
+            pass
 
 
 def read_table(
@@ -191,7 +190,7 @@ def read_table(
     schema = INSERT_LOG_SCHEMA if name == "insert_batches" else FORUM_SCHEMAS[name]
     path = table_path(root, name)
     if verify_schema:
-        check_stored_schema(spark, path, schema)
+        check_every_file(spark, path, schema)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -200,6 +199,15 @@ def export_version(spark: SparkSession, root: str) -> str:
     return stored_version(spark, *[table_path(root, name) for name in FORUM_TABLES])
 
 
+def export_folder(spark: SparkSession, job: str, root: str, *parts: str) -> str:
+    """``job_folder`` for jobs that add to the stored tables.
+
+    A new export at the same place gets a folder of its own, so nothing is appended to it
+    that belonged to the old one.  The insert log may grow without changing the folder.
+    """
+    return job_folder(spark, job, root, export_version(spark, root), *parts)
+
+
 def load_tables(spark: SparkSession, root: str, *, verify_schema: bool = True) -> ForumTables:
     """Read the five forum tables of a dataset folder."""
     return ForumTables(

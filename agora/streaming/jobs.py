@@ -28,7 +28,7 @@ from agora.plans.importer import APPLIED_ROWS, APPLIED_ROWS_SCHEMA, OUTCOME_SCHE
 from agora.sources.changelog import ChangelogTable
 from agora.sources.storage import job_folder
 from agora.sources.store import ForumStore
-from agora.sources.tables import FORUM_SCHEMAS, INSERT_LOG_SCHEMA, read_table
+from agora.sources.tables import FORUM_SCHEMAS, INSERT_LOG_SCHEMA, export_folder, read_table
 
 FILES_PER_TRIGGER = 64
 
@@ -234,7 +234,7 @@ def stream_import_batches(spark: SparkSession, root: str, folder: str | None = N
     skipped because its outcome is stored.  Rows of an applied batch that were not there
     when it was applied are never dropped silently: ``late_import_rows`` lists them.
     """
-    folder = folder or job_folder(spark, "stream_import_batches", root)
+    folder = folder or export_folder(spark, "stream_import_batches", root)
     store = ForumStore(spark, root, os.path.join(folder, "store"))
     landed = land_insert_log(spark, root, folder)
     first = landed.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
@@ -244,7 +244,7 @@ def stream_import_batches(spark: SparkSession, root: str, folder: str | None = N
 
 def late_import_rows(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stored log rows whose batch was applied before they arrived, once each."""
-    folder = folder or job_folder(spark, "stream_import_batches", root)
+    folder = folder or export_folder(spark, "stream_import_batches", root)
     store = ForumStore(spark, root, os.path.join(folder, "store"))
     landed = spark.read.schema(INSERT_LOG_SCHEMA).parquet(os.path.join(folder, "landed"))
     applied = store.appended(OUTCOMES, OUTCOME_SCHEMA).select("batch_id")

@@ -83,6 +83,51 @@ def test_import_matches_sequential(spark, dataset):
     assert {r["batch_id"]: tuple(r)[1:] for r in again.collect()} == want
 
 
+def _write_forum(spark, folder, stored, log):
+    """Store made-up tables and log rows, given as dicts with a number and a table."""
+    tables = tables_from_rows(spark, stored)
+    for name in FORUM_TABLES:
+        tables.table(name).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    names = [f.name for f in INSERT_LOG_SCHEMA.fields]
+    rows = [tuple((dict(seq=1, sent_at=NOON, arrived_at=NOON) | row).get(name) for name in names) for row in log]
+    spark.createDataFrame(rows, INSERT_LOG_SCHEMA).write.mode("overwrite").parquet(f"{folder}/insert_batches.parquet")
+
+
+def test_chain_that_breaks(spark):
+    """Each reply answers the one before; one names a reply that does not exist yet."""
+    folder = tempfile.mkdtemp(prefix="replies-")
+    log = [dict(batch_id=i, target_table="replies", subject_question_id=1, writer=1, body="r", parent_reply=i - 1 or None) for i in range(1, 51)]
+    log[45]["parent_reply"] = 50
+    _write_forum(spark, folder, {"users": [(1, "a", "b")], "questions": [(1, "t", "b", 1)]}, log)
+    found = {r["batch_id"]: r["first_id"] for r in importer.import_insert_batches(spark, folder, f"{folder}/state").collect()}
+    # After the failure ids lag by one, so each later reply names an id that would be its own.
+    want, top = {}, 0
+    for row in log:
+        known = row["parent_reply"] is None or row["parent_reply"] <= top
+        top += known
+        want[row["batch_id"]] = top if known else None
+    assert found == want and found[45] == 45 and found[46] is None
+
+
+def test_long_valid_chain_takes_few_passes(spark, monkeypatch):
+    folder, passes, settle = tempfile.mkdtemp(prefix="replies-"), [], importer._settle
+    monkeypatch.setattr(importer, "_settle", lambda *args: passes.append(1) or settle(*args))
+    log = [dict(batch_id=i, target_table="replies", subject_question_id=1, writer=1, body="r", parent_reply=i - 1 or None) for i in range(1, 51)]
+    _write_forum(spark, folder, {"users": [(1, "a", "b")], "questions": [(1, "t", "b", 1)]}, log)
+    found = importer.import_insert_batches(spark, folder, f"{folder}/state").collect()
+    assert {r["batch_id"]: r["first_id"] for r in found} == {i: i for i in range(1, 51)}
+    assert len(passes) <= 3
+
+
+def test_new_export_starts_afresh(spark):
+    folder = tempfile.mkdtemp(prefix="export-")
+    log = [dict(batch_id=1, target_table="users", fname="new", lname="user")]
+    for top in (1, 7):
+        _write_forum(spark, folder, {"users": [(i, "a", "b") for i in range(1, top + 1)]}, log)
+        for _ in range(2):
+            assert [r["first_id"] for r in importer.import_insert_batches(spark, folder).collect()] == [top + 1]
+
+
 def test_batches_that_refer_to_rows_of_the_same_log(spark):
     """Users, then their questions, then likes of those, with rejected batches in between."""
     folder = tempfile.mkdtemp(prefix="chain-")

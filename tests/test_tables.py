@@ -51,3 +51,14 @@ def test_text_kept_byte_for_byte(spark):
                 os.path.join(folder, f"{name}.parquet"))
     t = load_tables(spark, folder)
     assert sorted(map(tuple, t.users.collect()), key=str) == sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("ddl, problem", [("id int, fname string, lname string", "id is int"), ("id bigint, fname string", "lname")])
+def test_one_wrong_part_file_is_refused(spark, ddl, problem):
+    folder = tempfile.mkdtemp(prefix="part files ")
+    good = [(i, "Ann", "Lee") for i in range(10)]
+    spark.createDataFrame(good, "id bigint, fname string, lname string").repartition(4).write.parquet(f"{folder}/users.parquet")
+    assert read_table(spark, folder, "users").count() == 10
+    spark.createDataFrame(good, "id bigint, fname string, lname string").selectExpr(*[f"CAST({c.rpartition(' ')[0]} AS {c.rpartition(' ')[2]})" for c in ddl.split(", ")]).write.mode("append").parquet(f"{folder}/users.parquet")
+    with pytest.raises(SchemaMismatch, match=problem):
+        read_table(spark, folder, "users")
