@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agora.sources.tables import ForumTables
 
@@ -24,9 +25,12 @@ ACTIONS = (
 )
 
 
+TIMES_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("created_at", T.TimestampType())])
+
+
 def read_times(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Creation times by id, without the unknown ones."""
-    times = spark.read.schema("id bigint, created_at timestamp").parquet(os.path.join(root, f"{name}.parquet"))
+    times = spark.read.schema(TIMES_SCHEMA).parquet(os.path.join(root, f"{name}.parquet"))
     return times.where(F.col("created_at").isNotNull())
 
 
@@ -103,6 +107,27 @@ def time_to_first_reply(t: ForumTables, times: dict[str, DataFrame]) -> DataFram
     )
 
 
+def unanswered_after_a_day(
+    questions: DataFrame, question_times: DataFrame, replies: DataFrame, reply_times: DataFrame
+) -> DataFrame:
+    """Questions that no reply reached within 24 hours, if that time is over: ``(question_id, asked_at)``.
+
+    The present is the latest time known.  A reply dated before its question counts.
+    """
+    latest = question_times.union(reply_times).agg(F.max("created_at").alias("now"))
+    asked = questions.select("id").distinct().join(question_times.where("created_at IS NOT NULL").distinct(), "id")
+    first = (
+        replies.join(reply_times, "id")
+        .groupBy(F.col("subject_question_id").alias("id"))
+        .agg(F.min("created_at").alias("replied_at"))
+    )
+    due = F.col("created_at") + F.expr("INTERVAL 24 HOURS")
+    # The latest time is a single row.
+    waiting = asked.join(first, "id", "left").join(F.broadcast(latest), due <= F.col("now"))
+    late = F.col("replied_at").isNull() | (F.col("replied_at") > due)
+    return waiting.where(late).select(F.col("id").alias("question_id"), F.col("created_at").alias("asked_at"))
+
+
 def follow_digest(t: ForumTables, times: dict[str, DataFrame], since: str) -> DataFrame:
     """For each user and followed question, the replies others wrote at or after ``since``.
 
@@ -184,3 +209,12 @@ JOIN replies r ON r.subject_question_id = f.q AND r.writer <> f.u
 JOIN reply_times t ON t.id = r.id AND t.created_at >= TIMESTAMPTZ '{since} 00:00:00+00'
 GROUP BY 1, 2
 """
+
+UNANSWERED_AFTER_A_DAY_SQL = """
+WITH now AS (SELECT MAX(created_at) AS now FROM (SELECT created_at FROM question_times UNION ALL SELECT created_at FROM reply_times))
+SELECT id AS question_id, created_at AS asked_at
+FROM (SELECT DISTINCT id FROM questions) q JOIN question_times t USING (id)
+WHERE created_at + INTERVAL 24 HOURS <= (SELECT now FROM now) AND NOT EXISTS (
+  SELECT 1 FROM replies r JOIN reply_times rt ON rt.id = r.id
+  WHERE r.subject_question_id = q.id AND rt.created_at <= t.created_at + INTERVAL 24 HOURS)
+"""

@@ -17,6 +17,8 @@ from agora.operators import (
     integrity,
     lookups,
     metrics,
+    names,
+    neighbors,
     relations,
     similarity,
     sketches,
@@ -362,3 +364,23 @@ def likes_when_replied(spark: SparkSession, root: str) -> DataFrame:
 
 def coordinated_likers(spark: SparkSession, root: str, minutes: int = 30, m: int = 2) -> DataFrame:
     return timing.coordinated_likers(load_tables(spark, root), _times(spark, root), minutes, m)
+
+
+def similar_user_names(spark: SparkSession, root: str) -> DataFrame:
+    return names.similar_user_names(load_tables(spark, root))
+
+
+def user_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return neighbors.user_core_numbers(load_tables(spark, root))
+
+
+def like_triangles(spark: SparkSession, root: str) -> DataFrame:
+    return neighbors.like_triangles(load_tables(spark, root))
+
+
+def user_reach(spark: SparkSession, root: str, steps: int = 3) -> DataFrame:
+    return neighbors.user_reach(load_tables(spark, root), steps)
+
+
+def liker_samples(spark: SparkSession, root: str, n: int = 100, seed: int = 1) -> DataFrame:
+    return neighbors.liker_samples(load_tables(spark, root), n, seed)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from agora.functions.ranking import top_n
+from agora.operators.activity import TIMES_SCHEMA, unanswered_after_a_day
 from agora.operators.insert_log import batch_rows
 from agora.plans.importer import APPLIED_ROWS, APPLIED_ROWS_SCHEMA, OUTCOME_SCHEMA, OUTCOMES, apply_batches
 from agora.sources.changelog import ChangelogTable
@@ -35,7 +36,7 @@ FILES_PER_TRIGGER = 64
 
 def read_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A stored table of ``root`` read as a stream under its declared schema."""
-    schema = INSERT_LOG_SCHEMA if name == "insert_batches" else FORUM_SCHEMAS[name]
+    schema = {"insert_batches": INSERT_LOG_SCHEMA, **FORUM_SCHEMAS}.get(name, TIMES_SCHEMA)
     # A stream may only start from a single file if its path is a pattern; this one matches
     # nothing but the table itself, be it a file or a folder of part files.
     return (
@@ -163,17 +164,43 @@ def land_insert_log(spark: SparkSession, root: str, folder: str) -> DataFrame:
     jobs that must see a batch or the copies of a row together read this table after the
     run has taken in everything there is.
     """
-    landed = os.path.join(folder, "landed")
+    return _land(read_stream(spark, root, "insert_batches"), folder, "landed", "checkpoint")
+
+
+def _land(stream: DataFrame, folder: str, name: str, progress: str) -> DataFrame:
+    """Append what has arrived to the table ``name`` in ``folder``, once, and return the table."""
+    landed = os.path.join(folder, name)
     query = (
-        read_stream(spark, root, "insert_batches")
-        .writeStream.format("parquet")
+        stream.writeStream.format("parquet")
         .option("path", landed)
-        .option("checkpointLocation", os.path.join(folder, "checkpoint"))
+        .option("checkpointLocation", os.path.join(folder, progress))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(INSERT_LOG_SCHEMA).parquet(landed)
+    return stream.sparkSession.read.schema(stream.schema).parquet(landed)
+
+
+def stream_unanswered_questions(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Questions without a reply within a day of being asked, as known from all that has arrived.
+
+    Questions, replies and the times of both arrive as four streams, in any order and however
+    late, so no watermark may drop a row.  What a decision needs of each (ids and times) is
+    stored once; the questions are judged after a run has read everything there is, and a
+    question reported earlier disappears if its reply turns up.
+    """
+    folder = folder or job_folder(spark, "stream_unanswered_questions", root)
+    needed = {
+        "questions": ["id"],
+        "question_times": ["id", "created_at"],
+        "replies": ["id", "subject_question_id"],
+        "reply_times": ["id", "created_at"],
+    }
+    arrived = [
+        _land(read_stream(spark, root, name).select(*columns), folder, name, f"{name}-checkpoint")
+        for name, columns in needed.items()
+    ]
+    return unanswered_after_a_day(*arrived)
 
 
 def stream_dedup_inserts(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

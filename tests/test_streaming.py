@@ -185,3 +185,24 @@ def test_hourly_stream_over_several_micro_batches(spark, monkeypatch):
     # Rows later than the allowance are left out, so a closed hour never counts more.
     assert got
     assert all(key in full and n <= full[key] for key, n in got.items())
+
+
+def test_unanswered_questions_however_the_streams_are_split(spark, monkeypatch):
+    """Half of the replies and times arrive in a second run, after a restart."""
+    from agora.operators.activity import read_times, unanswered_after_a_day
+
+    src = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="split-")
+    t = load_tables(spark, src)
+    tables = {name: t.table(name) for name in ("questions", "replies")}
+    tables |= {name: read_times(spark, src, name) for name in ("question_times", "reply_times")}
+    want = unanswered_after_a_day(*(tables[n] for n in ("questions", "question_times", "replies", "reply_times")))
+    assert not want.isEmpty()
+    monkeypatch.setattr(jobs, "FILES_PER_TRIGGER", 1)
+    for half in (0, 1):
+        for name, df in tables.items():
+            part = df.where(F.pmod(F.xxhash64("id", F.lit(name)), F.lit(2)) == half)
+            part.repartition(3, "id").write.mode("append").parquet(f"{folder}/in/{name}.parquet")
+        got = jobs.stream_unanswered_questions(spark, folder + "/in", folder + "/s")
+    _same(got, want)
+    _same(jobs.stream_unanswered_questions(spark, folder + "/in", folder + "/s"), want)
