@@ -5,7 +5,8 @@ put into classes by size, each twice the one before, and a document is compared
 with a class in overlapping windows of about the class's size, where an item it
 contains makes up a large part.  A window that shares a MinHash value with an
 item makes the item a candidate, and the exact share of the item's shingles in
-the whole document decides.
+the whole document decides.  Items with fewer words than a shingle are looked up
+among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from agora.llm.text_arrays import Texts, letters_and_digits, mix, shingles, slices
+from agora.llm.text_arrays import Texts, letters_and_digits, mix, shingles, slices, word_bounds
 
 SHINGLE_WORDS = 5
 HASHES = 32
@@ -31,10 +32,18 @@ class ItemIndex:
 
     def __init__(self, items: pa.Array) -> None:
         self.sets: list[np.ndarray] = []
+        sizes: list[int] = []
         for part in slices(items):
-            hashes, filled = shingles(letters_and_digits(part), SHINGLE_WORDS)
+            plain = letters_and_digits(part)
+            hashes, filled = shingles(plain, SHINGLE_WORDS)
             self.sets += [np.unique(hashes[a:b]) for a, b in zip(filled[:-1], filled[1:])]
-        full = [i for i, s in enumerate(self.sets) if len(s)]
+            sizes += np.diff(word_bounds(plain)[2]).tolist()
+        full = [i for i, size in enumerate(sizes) if size >= SHINGLE_WORDS]
+        #: By number of words, the hash of each shorter item and the items that have it.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i, size in enumerate(sizes):
+            if 0 < size < SHINGLE_WORDS:
+                self.short.setdefault(size, {}).setdefault(int(self.sets[i][0]), []).append(i)
         least = [self.sets[i][mix(self.sets[i][None] ^ _SEEDS[:, None]).argmin(axis=1)] for i in full]
         values = np.concatenate(least) if full else np.zeros(0, np.uint64)
         order = np.argsort(values, kind="stable")
@@ -47,7 +56,14 @@ class ItemIndex:
 
     def search(self, texts: Texts, least_share: float) -> Iterator[tuple[int, int, float]]:
         """(text, item, share of the item's shingles) for every item contained in a text."""
-        hashes, filled = shingles(letters_and_digits(texts), SHINGLE_WORDS)
+        plain = letters_and_digits(texts)
+        for size, items in self.short.items():
+            runs, filled = shingles(plain, size)
+            at = np.flatnonzero(np.isin(runs, np.array([*items], np.uint64)))
+            owner = np.searchsorted(filled, at, "right") - 1
+            for text, run in sorted({*zip(owner.tolist(), runs[at].tolist())}):
+                yield from ((text, item, 1.0) for item in items[run])
+        hashes, filled = shingles(plain, SHINGLE_WORDS)
         at = np.flatnonzero(self.may_match[hashes >> np.uint64(64 - _FILTER_BITS)])
         first, last = (np.searchsorted(self.values, hashes[at], side) for side in ("left", "right"))
         at, first, last = (x[last > first] for x in (at, first, last))
@@ -89,8 +105,8 @@ def find_benchmark_items(
     bounded size, one pass over the documents for each, so neither side is shuffled
     and a larger benchmark only takes more passes.
 
-    Null and empty texts and items match nothing; those of fewer than five words
-    only match texts of the same words.  Repeated rows on either side each give their
+    An item of fewer than five words is contained where all its words stand in a row.
+    Null and empty texts and items match nothing.  Repeated rows on either side each give their
     own rows.  Other columns are not read.
     """
     items = items.select(F.col(item_id_column).alias("item_id"), F.lower(item_text_column).alias("item_text"))

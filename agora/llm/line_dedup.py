@@ -2,9 +2,11 @@
 
 Every two consecutive lines have a hash.  Of any two neighbouring hashes the smaller
 one is a fingerprint, so each run of three lines has a fingerprint, and equal runs
-have the same one.  Long passages may stand on fewer lines, so each line of many words
-and each two lines that have as many together are fingerprints too.  Fingerprints are joined by their first occurrence; from there a
-match is extended line by line in both directions, and the later run is deleted.
+have the same one.  It is joined together with the line before it and again with the
+line after it, so that what it meets is a whole run.  Long passages may stand on fewer
+lines, so each line of many words and each two lines that have as many together are
+joined too.  All are joined by their first occurrence; from there a match is extended
+line by line in both directions, and the later run is deleted.
 """
 
 from __future__ import annotations
@@ -45,9 +47,9 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Every document without the runs of lines that repeat an earlier run.
 
-    A run has at least ``window`` + 1 lines or ``long_words`` words and equals the lines around the first
-    occurrence of one of its fingerprints, in a document with a smaller id or further
-    up in the same one.  The first occurrence stays.
+    A run has at least ``window`` + 1 lines, or ``long_words`` words on one or two lines, and
+    also stands in a document with a smaller id or further up in the same one.  Every such
+    run is deleted; the first occurrence stays.
 
     Returns the id, the number of lines, how many were removed and the lines that are
     left, joined by line breaks.  Empty lines do not count and are dropped; null counts
@@ -64,12 +66,14 @@ def remove_repeated_lines(
                 words = (np.searchsorted(first_bytes, ends) - np.searchsorted(first_bytes, starts)).astype(np.int32)
                 places, prints = [], []
                 for a, b in zip(before[:-1], before[1:]):
-                    grams = window_hashes(hashes[a:b].view(np.uint64), GRAM)
+                    lines = hashes[a:b].view(np.uint64)
+                    grams, runs = window_hashes(lines, GRAM), window_hashes(lines, window + GRAM - 1)
+                    starts_of_runs = fingerprints(grams, window)[:, None] - np.arange(window)
+                    whole = np.unique(starts_of_runs[(starts_of_runs >= 0) & (starts_of_runs < len(runs))])
                     long_lines = np.flatnonzero(words[a:b] >= long_words)
                     long_pairs = np.flatnonzero(words[a:b][:-1] + words[a:b][1:] >= long_words)
-                    chosen = np.union1d(fingerprints(grams, window), long_pairs)
-                    places.append(np.r_[chosen, long_lines].astype(np.int32))
-                    prints.append(np.r_[grams[chosen].view(np.int64), hashes[a:b][long_lines]])
+                    places.append(np.r_[whole, long_pairs, long_lines].astype(np.int32))
+                    prints.append(np.r_[runs[whole], grams[long_pairs], lines[long_lines]].view(np.int64))
                 offsets = pa.array(before.astype(np.int32))
                 lines, words = (pa.ListArray.from_arrays(offsets, pa.array(x)) for x in (hashes, words))
                 columns = [pa.array(places, pa.list_(pa.int32())), pa.array(prints, pa.list_(pa.int64()))]

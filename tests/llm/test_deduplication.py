@@ -126,6 +126,34 @@ def test_repeated_runs_of_lines(spark):
     assert found[1]["text"] == "other\nend" and found[2]["text"] == "one\ntwo"
 
 
+def lines_left(texts, long_words: int) -> list[str]:
+    """Of each text the lines that are in no run of three lines, or of many words, that also starts earlier."""
+    split = [[line for line in re.split(r"[\n\r]", text or "") if line] for text in texts]
+    seen, left = set(), []
+    for lines in split:
+        gone = set()
+        for at in range(len(lines)):
+            for size in (1, 2, 3):
+                run = tuple(lines[at : at + size])
+                if len(run) == size and (size == 3 or len(" ".join(run).split()) >= long_words):
+                    gone |= {*range(at, at + size)} if run in seen else set()
+                    seen.add(run)
+        left.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return left
+
+
+def test_repeated_lines_equal_a_plain_search(spark):
+    draw = random.Random(6)
+    line = lambda: " ".join(["w"] * draw.choice([1, 1, 1, 2, 6])) + str(draw.randrange(4))
+    texts = ["\n".join(line() for _ in range(draw.randrange(14))) for _ in range(150)] + [None, "a\n" * 30]
+    # The first text shares two lines with a run that only the second and third hold in full.
+    texts[:3] = ["x\ny\nb", "a\nx\ny\nz", "q\na\nx\ny\nz\nq"]
+    rows = documents(spark, texts)
+    found = by_id(remove_repeated_lines(rows, long_words=9))
+    assert [found[i]["text"] for i in range(len(texts))] == lines_left(texts, 9)
+    assert by_id(remove_repeated_lines(rows.union(rows), long_words=9)) == found
+
+
 def test_repeated_long_passages_on_one_or_two_lines(spark):
     passage = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     one, half, rest, short = passage("a", 50), passage("b", 30), passage("c", 20), passage("d", 49)

@@ -19,17 +19,17 @@ def words(draw: random.Random, n: int) -> list[str]:
 
 def test_benchmark_items_are_found_by_exact_containment(spark):
     draw = random.Random(8)
-    items = [words(draw, n) for n in (6, 12, 20, 45, 90, 3)]
+    items = [words(draw, n) for n in (6, 12, 20, 45, 90, 3, 1, 2, 4)]
     docs = [words(draw, draw.choice([0, 30, 400, 3000])) for _ in range(60)]
     for i, doc in enumerate(docs):
-        item = items[i % 6]
+        item = items[i % 9]
         part = item[: len(item) * draw.choice([5, 9, 10]) // 10]
         at = draw.randrange(len(doc) + 1)
         doc[at:at] = part
     texts = [" ".join(d).capitalize().replace(" w1", ", W1") for d in docs] + [None, "", " ".join(items[5])]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     wanted = spark.createDataFrame(
-        [(i, " ".join(item)) for i, item in enumerate(items)] + [(6, None), (7, "")], "item_id int, text string"
+        [(i, " ".join(item)) for i, item in enumerate(items)] + [(9, None), (10, "")], "item_id int, text string"
     )
     found = {(r["doc_id"], r["item_id"]): r["containment"] for r in find_benchmark_items(rows, wanted).collect()}
     expected = {}
@@ -37,6 +37,10 @@ def test_benchmark_items_are_found_by_exact_containment(spark):
         sets = shingle_set((text or "").replace(",", " "), 5)
         for i, item in enumerate(items):
             own = shingle_set(" ".join(item), 5)
+            if len(item) < 5:
+                if f" {' '.join(item)} " in f" {' '.join((text or '').replace(',', ' ').lower().split())} ":
+                    expected[d, i] = 1.0
+                continue
             if len(own & sets) >= 0.8 * len(own):
                 expected[d, i] = len(own & sets) / len(own)
     assert found.keys() == expected.keys()
