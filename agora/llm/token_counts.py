@@ -3,9 +3,10 @@
 The vocabulary's merge rules become a deterministic transducer over bytes.
 Reading a byte moves it to the next state and emits how much the number of
 tokens of the text read so far changes, so a text's count is the sum of what
-its bytes emit.  Long words are read in short chunks, all at once and each from the
-start state.  Chunks whose predecessor ended in another state are read again from
-that one, until every chunk was entered in the state its predecessor left.
+its bytes emit.  Long words are read in short chunks.  Each chunk has
+a map from the states in which it may be entered to the state it is left in and the
+tokens it adds; equal chunks share one.  Maps of neighbouring chunks are composed, then
+those of neighbouring pairs, and so on, until each word has a single one.
 
 What a state remembers: for each earlier position from which a token may still
 be under way, the last token of the best split before that position.  The
@@ -184,6 +185,58 @@ class TokenTransducer:
         out_state[order], out_counts[order] = state, counts
         return out_state, out_counts
 
+    def chunk_maps(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, edges: np.ndarray) -> tuple:
+        """Maps of different chunks, by sorted keys: ``chunk << 32 | entry``, the exit state and the tokens.
+
+        Every chunk may be entered in the start state, and in each state that a chunk which
+        stands before it somewhere (``edges``) is left in.
+        """
+        keys, exits, counts = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        new = np.arange(len(starts)) << 32
+        while len(new):
+            chunk = new >> 32
+            left_in, emitted = self.run(data, starts[chunk], sizes[chunk], new & 0xFFFFFFFF)
+            keys, exits, counts = np.r_[keys, new], np.r_[exits, left_in], np.r_[counts, emitted]
+            order = np.argsort(keys)
+            keys, exits, counts = keys[order], exits[order], counts[order]
+            first, last = (np.searchsorted(edges[:, 0], chunk, side) for side in ("left", "right"))
+            times = last - first
+            after = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+            new = np.setdiff1d(edges[after, 1] << 32 | np.repeat(left_in, times), keys)
+        return keys, exits, counts
+
+    def count_long(self, data: np.ndarray, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Tokens of words that take several chunks."""
+        pieces = -(-lengths // CHUNK)
+        first = np.cumsum(pieces) - pieces
+        word = np.repeat(np.arange(len(words)), pieces)
+        within = np.arange(len(word)) - first[word]
+        starts = words[word] + within * CHUNK
+        sizes = np.minimum(lengths[word] - within * CHUNK, CHUNK)
+        rows = np.zeros((len(word), CHUNK + 1), np.uint8)
+        rows[:, :CHUNK] = data[np.minimum(starts[:, None] + np.arange(CHUNK), len(data) - 1)]
+        rows[:, :CHUNK][np.arange(CHUNK) >= sizes[:, None]] = 0
+        rows[:, CHUNK] = sizes
+        _, example, chunk = np.unique(rows.view(f"S{CHUNK + 1}").ravel(), return_index=True, return_inverse=True)
+        inner = np.flatnonzero(within[1:] > 0)
+        edges = np.unique(np.c_[chunk[inner], chunk[inner + 1]], axis=0)
+        keys, exits, counts = self.chunk_maps(data, starts[example], sizes[example], edges)
+
+        # One entry for each chunk of each word and each state in which it may be entered.
+        begin = np.searchsorted(keys >> 32, np.arange(len(example) + 1))
+        entries = np.diff(begin)[chunk]
+        base = np.cumsum(entries) - entries
+        place = np.repeat(np.arange(len(word)), entries)
+        pair = np.arange(len(place)) - base[place] + begin[chunk[place]]
+        ahead, total = np.full(len(place) + 1, len(place)), np.r_[counts[pair], 0]
+        more = np.flatnonzero(np.r_[within[1:] > 0, False][place])
+        after = place[more] + 1
+        ahead[more] = base[after] + np.searchsorted(keys, chunk[after] << 32 | exits[pair[more]]) - begin[chunk[after]]
+        while (ahead < len(place)).any():
+            total, ahead = total + total[ahead], ahead[ahead]
+        # The start state comes first among the entries of a chunk.
+        return total[base[first]]
+
     def word_starts(self, codes: np.ndarray, edge: np.ndarray) -> np.ndarray:
         """Where the vocabulary's splitting rule begins a new word, from each character's neighbours.
 
@@ -243,18 +296,12 @@ class TokenTransducer:
             words, lengths = kept, ends - kept
         else:
             lengths = np.diff(words, append=len(data))
-        pieces = -(-lengths // CHUNK)
-        word = np.repeat(np.arange(len(words)), pieces)
-        within = np.arange(len(word)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        starts = words[word] + within * CHUNK
-        sizes = np.minimum(lengths[word] - within * CHUNK, CHUNK)
-        entry = np.zeros(len(word), np.int64)
-        exits, counts = self.run(data, starts, sizes, entry)
-        follows = np.flatnonzero(within > 0)
-        while len(wrong := follows[entry[follows] != exits[follows - 1]]):
-            entry[wrong] = exits[wrong - 1]
-            exits[wrong], counts[wrong] = self.run(data, starts[wrong], sizes[wrong], entry[wrong])
-        owner = np.searchsorted(texts.offsets, starts, "right") - 1
+        counts, is_long = np.zeros(len(words), np.int64), lengths > CHUNK
+        short = np.flatnonzero(~is_long)
+        counts[short] = self.run(data, words[short], lengths[short], np.zeros(len(short), np.int64))[1]
+        if is_long.any():
+            counts[is_long] = self.count_long(data, words[is_long], lengths[is_long])
+        owner = np.searchsorted(texts.offsets, words, "right") - 1
         return totals + np.bincount(owner, counts, len(texts)).astype(np.int64)
 
 

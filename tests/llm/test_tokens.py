@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from brute_force import random_texts
 from tokenizers import Tokenizer
 
 from agora.llm.packing import non_negative_least_squares, pack_documents, plan_windows
-from agora.llm.token_counts import count_tokens
+from agora.llm.text_arrays import slices
+from agora.llm.token_counts import TokenTransducer, count_tokens
 
 SPECIAL = ["<|endoftext|>", "a<|endoftext|> b<|endoftext|>'s", "<|startoftext|>x", "<|endof", "text|>"]
 
@@ -47,6 +50,20 @@ def test_token_counts(spark):
         assert row["n_bytes"] == len((texts[i] or "").encode())
 
 
+def test_long_runs_are_counted_from_composed_maps():
+    """Runs of one to three repeated characters, words without blanks, and a million equal signs."""
+    draw, path = random.Random(9), vocabulary("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        counter = TokenTransducer(file.read())
+    signs = ["=", "-", "a", "0", "é", "🙂", "_", "x", "*", ".", "\t", "\n", " "]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(1, 4))) * draw.randrange(2000) for _ in range(300)]
+    texts += ["".join(draw.choices("abcdefgh", k=5000)), "".join(draw.choices("=-", k=5000)), "x" * 48, "y" * 49, "z" * 96, "=" * 1_000_000]
+    began = time.process_time()
+    found = [n for part in slices(pa.array(texts)) for n in counter.count(part)]
+    assert time.process_time() - began < 60
+    assert found == [len(ids) for ids in encode(path, texts)]
+
+
 def test_packed_documents(spark):
     texts = [*random_texts(200), *english_like(300), *SPECIAL, "word " * 700]
     path, window = vocabulary("word_bpe_49k.json"), 256
