@@ -43,7 +43,7 @@ PREFIXES = {
     "ghp_": FORGE, "gho_": FORGE, "ghu_": FORGE, "ghs_": FORGE, "ghr_": FORGE,
     "npm_": PACKAGE,
     "xprv": WALLET,
-}
+}
 
 LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 _VALUE = re.compile(r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
