@@ -8,6 +8,7 @@ out.  Days and months are those of UTC, whatever the session's time zone.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -134,8 +135,10 @@ def follow_digest(t: ForumTables, times: dict[str, DataFrame], since: str) -> Da
     Replies are added up per question first and the follower's own taken off, so a busy
     question costs one row per follower, not one per follower and reply.
     """
+    at = datetime.fromisoformat(since)
+    at = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
     new = t.replies.select("id", F.col("subject_question_id").alias("question_id"), "writer").join(
-        times["reply_times"].where(F.col("created_at") >= F.lit(since).cast("timestamp")), "id"
+        times["reply_times"].where(F.col("created_at") >= F.lit(at)), "id"
     )
     by_writer = new.groupBy("question_id", "writer").agg(
         F.count(F.lit(1)).alias("n"), F.max("created_at").alias("at")

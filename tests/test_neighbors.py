@@ -56,7 +56,7 @@ def test_reach_is_close_to_a_search(spark, steps):
     con = duck(data_dir("sf0.01"))
     followers = defaultdict(set)
     for a, b in con.sql("SELECT associated_author, users_id FROM question_follows f JOIN questions q ON q.id = f.questions_id "
-                        "WHERE associated_author IN (SELECT id FROM users) AND users_id IN (SELECT id FROM users)").fetchall():
+                        "WHERE associated_author IN (SELECT id FROM users) AND users_id IN (SELECT id FROM users)").fetchall():
         followers[a].add(b)
     found = dict(map(tuple, user_reach(load_tables(spark, data_dir("sf0.01")), steps).collect()))
     off = []

@@ -14,7 +14,7 @@ def largest_good_set(rows: dict[str, list]) -> dict[str, set]:
     good = {name: set(rows[name]) for name in FORUM_TABLES}
     conflicts = {n: {r[0] for r in good[n] if sum(q[0] == r[0] for q in good[n]) > 1} for n in FORUM_TABLES}
     refs = {"users": {}, "questions": {3: "users"}, "question_follows": {1: "users", 2: "questions"},
-            "replies": {1: "questions", 2: "replies", 3: "users"}, "questions_like": {1: "questions", 2: "users"}}
+            "replies": {1: "questions", 2: "replies", 3: "users"}, "questions_like": {1: "questions", 2: "users"}}
     while True:
         ids = {name: {r[0] for r in good[name]} for name in FORUM_TABLES}
         bad = [

@@ -48,3 +48,17 @@ def test_likes_when_replied(spark):
     t = tables_from_rows(spark, {"users": users, "replies": replies, "questions_like": likes})
     clocks = {"like_times": spark.createDataFrame(times, TIMES), "reply_times": spark.createDataFrame(reply_times, TIMES)}
     assert sorted(map(tuple, likes_when_replied(t, clocks).collect())) == expected
+
+
+def test_digest_starts_at_utc_whatever_the_time_zone(spark):
+    from agora.operators.activity import follow_digest
+
+    t = tables_from_rows(spark, {"users": [(1, "a", "b")], "question_follows": [(1, 1, 5)], "replies": [(1, 5, None, 2, "x")]})
+    times = {"reply_times": spark.createDataFrame([(1,)], "id long").selectExpr("id", "timestamp_micros(1746136800000000) AS created_at")}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:  # The reply was written on 1 May 2025 at 22:00 UTC.
+        assert follow_digest(t, times, "2025-05-01 22:00:00").count() == 1
+        assert follow_digest(t, times, "2025-05-01 22:00:01").count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
