@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from agora.llm.text_arrays import Texts, slices, span_hashes, word_bounds
+from agora.llm.text_arrays import Texts, firm_hashes, slices, span_hashes, word_bounds
 
 BLOCK_TOKENS = 4_000_000
 LENGTH_BINS = 64
@@ -79,7 +79,7 @@ class WordEncoder:
     def encode(self, texts: Texts, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, each followed by ``end``, and where each text begins."""
         starts, ends, before = word_bounds(texts)
-        hashes = span_hashes(texts.data, starts, ends)
+        hashes = firm_hashes(span_hashes(texts.data, starts, ends), texts.data, starts, ends)
         distinct, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > MAX_WORDS:
             self.forget()

@@ -6,9 +6,10 @@ two neighbouring halves are repeated can a window of twice the length be, so onl
 those go on to the next level, until the full width is reached or none survive.
 
 Documents lie in compressed blocks that are written once.  A block sends its
-fingerprints to buckets by hash and gets back one bit for each.  The number of
-buckets grows with the number of words, so a bucket fits into one task at any size,
-however often a window is repeated.
+fingerprints to buckets by hash and gets back one bit for each.  A window that a block
+holds many times is sent once, so filler that makes up much of the corpus costs its
+bucket one fingerprint for every block.  The number of buckets grows with the number
+of words.
 """
 
 from __future__ import annotations
@@ -17,32 +18,53 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from agora.llm.text_arrays import keep_spans, slices, span_hashes, window_hashes, word_bounds
+from agora.llm.text_arrays import firm_hashes, keep_spans, slices, span_hashes, window_hashes, word_bounds
 from agora.sources.storage import cut_lineage
 
 BUCKET_WORDS = 2_000_000
+#: Stands for a null id where documents are put in order.
+LAST_ID = (1 << 63) - 1
+#: Both hashes of a window; the second is used for windows of the full width only.
+PRINT = np.dtype([("hash", "<u8"), ("second", "<u8")])
 _MESSAGE = "bucket long, block long, prints binary, docs array<long>, sizes array<int>"
 
 
 class Block:
-    """Documents of one block with the hashes of their words."""
+    """Documents of one block, in order of their ids, with the hashes of their words."""
 
     def __init__(self, content: bytes) -> None:
         (batch,) = pa.ipc.open_stream(content)
-        self.ids = batch.column(0).to_numpy(zero_copy_only=False)
+        self.ids = batch.column(0)
+        self.ranks = self.ids.fill_null(LAST_ID).to_numpy(zero_copy_only=False)
         (self.texts,) = slices(batch.column(1), limit=1 << 62)
         self.starts, self.ends, self.before = word_bounds(self.texts)
         self.words = span_hashes(self.texts.data, self.starts, self.ends)
         self.owner = np.repeat(np.arange(len(self.texts)), np.diff(self.before))
 
-    def candidates(self, lengths: list[int], answers: list[dict], buckets: int) -> tuple[np.ndarray, ...]:
-        """Starts, buckets and hashes of the windows of the last length that may be repeated.
-
-        ``answers`` holds the bits received for each earlier length, by bucket; windows
-        are numbered bucket by bucket, as they were when they were sent.
+    def _prints(self, at: np.ndarray, length: int, full: bool) -> np.ndarray:
+        """Fingerprints of the windows that start ``at``; those of the full width have 128 bits."""
+        prints = np.zeros(len(at), PRINT)
+        prints["hash"] = window_hashes(self.words, length)[at]
+        if full:
+            words = firm_hashes(self.words, self.texts.data, self.starts, self.ends)
+            prints["second"] = window_hashes(words, length)[at]
+        return prints
+
+    def compare(
+        self, lengths: list[int], width: int, answers: list[dict], buckets: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Repeated windows of the last length, and those that other blocks have to be asked about.
+
+        Equal windows are asked about once for the block, by the first of them; what they
+        are to each other is settled here.  Returns for each word whether a repeated window
+        starts there, as far as it is known, and of the windows to ask about the starts,
+        buckets and fingerprints, bucket by bucket.  ``answers`` holds the bits received for
+        each length, by bucket.  At the full width a window counts as repeated only if the
+        same one starts earlier.
         """
         repeated = None
         for level, length in enumerate(lengths):
@@ -50,14 +72,20 @@ class Block:
             at = at[self.owner[at] == self.owner[at + length - 1]]
             if repeated is not None:
                 at = at[repeated[at] & repeated[at + length // 2]]
-            hashes = window_hashes(self.words, length)[at]
-            bucket = ((hashes & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            at, bucket, hashes = at[order], bucket[order], hashes[order]
+            prints = self._prints(at, length, length == width)
+            order = np.lexsort((prints["hash"], prints["second"])) if length == width else np.argsort(prints["hash"], kind="stable")
+            new = np.ones(len(at) + 1, bool)
+            new[1:-1] = prints[order[1:]] != prints[order[:-1]]
+            again = ~new[:-1] if length == width else ~(new[:-1] & new[1:])
+            repeated = np.zeros(len(self.words) + 1, bool)
+            repeated[at[order[again]]] = True
+            first = np.sort(order[new[:-1]])
+            bucket = ((prints["hash"][first] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
+            by_bucket = np.argsort(bucket, kind="stable")
+            first, bucket = first[by_bucket], bucket[by_bucket]
             if level < len(answers):
-                repeated = np.zeros(len(self.words) + 1, bool)
-                repeated[at[self._bits(bucket, answers[level])]] = True
-        return at, bucket, hashes
+                repeated[at[first[self._bits(bucket, answers[level])]]] = True
+        return repeated, at[first], bucket, prints[first]
 
     @staticmethod
     def _bits(bucket: np.ndarray, answer: dict[int, bytes]) -> np.ndarray:
@@ -82,8 +110,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch = batch.set_column(1, "text", batch.column(1).fill_null(""))
         for texts in slices(batch.column(1)):
             sink = pa.BufferOutputStream()
+            part = batch.slice(texts.first, len(texts))
             with pa.ipc.new_stream(sink, batch.schema, options=options) as out:
-                out.write_batch(batch.slice(texts.first, len(texts)))
+                out.write_batch(part.take(pc.sort_indices(part.column(0))))
             columns = [[number], [len(word_bounds(texts)[0])], [sink.getvalue().to_pybytes()]]
             types = pa.int64(), pa.int64(), pa.binary()
             yield pa.RecordBatch.from_arrays(
@@ -103,22 +132,23 @@ def _read(batches: Iterator[pa.RecordBatch], levels: int) -> Iterator[tuple[int,
             yield batch.column(0)[row].as_py(), Block(batch.column(1)[row].as_py()), answers
 
 
-def _send(blocks: DataFrame, lengths: list[int], buckets: int, last: bool) -> DataFrame:
-    """Fingerprints of the candidate windows of the last length, one row per block and bucket.
+def _send(blocks: DataFrame, lengths: list[int], width: int, buckets: int) -> DataFrame:
+    """Fingerprints of the distinct candidate windows of the last length, one row per block and bucket.
 
     Before the last level 32 bits will do, as a false match only costs an extra
-    candidate.  The last level sends 64 bits and which documents the windows are from.
+    candidate.  The last level sends 128 bits and which documents the windows are from.
     """
+    last = lengths[-1] == width
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block, answers in _read(batches, len(lengths) - 1):
-            at, bucket, hashes = block.candidates(lengths, answers, buckets)
-            prints = hashes if last else (hashes >> np.uint64(32)).astype(np.uint32)
+            _, at, bucket, prints = block.compare(lengths, width, answers, buckets)
+            prints = prints if last else (prints["hash"] >> np.uint64(32)).astype(np.uint32)
             found, first = np.unique(bucket, return_index=True)
             docs, sizes = [], []
             for a, b in zip(first, np.r_[first[1:], len(at)]) if last else ():
                 owner, n = np.unique(block.owner[at[a:b]], return_counts=True)
-                docs.append(block.ids[owner])
+                docs.append(block.ranks[owner])
                 sizes.append(n.astype(np.int32))
             none = [None] * len(found)
             yield pa.RecordBatch.from_arrays(
@@ -140,12 +170,11 @@ def _answer(sent: DataFrame, level: int, last: bool) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        parts = [np.frombuffer(x.as_buffer(), np.uint64 if last else np.uint32) for x in table["prints"]]
+        parts = [np.frombuffer(x.as_buffer(), PRINT if last else np.uint32) for x in table["prints"]]
         prints = np.concatenate(parts)
         if last:
             docs = np.concatenate([np.repeat(d.values, s.values) for d, s in zip(table["docs"], table["sizes"])])
-            order = np.argsort(docs, kind="stable")
-            order = order[np.argsort(prints[order], kind="stable")]
+            order = np.lexsort((docs, prints["hash"], prints["second"]))
             ranked = prints[order]
             found = np.zeros(len(prints), bool)
             found[order[1:]] = ranked[1:] == ranked[:-1]
@@ -170,8 +199,8 @@ def remove_repeated_passages(
     ``width`` must be ``first_length`` times a power of two.
 
     Returns the id, the number of words, how many were removed and the text that is
-    left, its words joined by single spaces.  Null counts as empty.  Of rows with the
-    same id and text one keeps its words.  Other columns are not read.
+    left, its words joined by single spaces.  Null counts as empty, and a null
+    id as the largest.  Of rows with the same id and text one keeps its words.  Other columns are not read.
     """
     lengths = [first_length]
     while lengths[-1] < width:
@@ -185,24 +214,23 @@ def remove_repeated_passages(
     plain, marks = blocks.select("block", "content"), None
     current = plain
     for level, length in enumerate(lengths):
-        last = length == width
-        sent = _send(current, lengths[: level + 1], buckets, last)
-        found = cut_lineage(_answer(sent, level, last))
+        sent = _send(current, lengths[: level + 1], width, buckets)
+        found = cut_lineage(_answer(sent, level, length == width))
         marks = found if marks is None else marks.union(found)
         gathered = marks.groupBy("block").agg(F.collect_list(F.struct("level", "bucket", "bits")).alias("marks"))
         current = plain.join(gathered, "block", "left")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block, answers in _read(batches, len(lengths)):
-            at, bucket, _ = block.candidates(lengths, answers[:-1], buckets)
+            repeated, *_ = block.compare(lengths, width, answers, buckets)
             covered = np.zeros(len(block.words) + width + 1, np.int64)
-            earlier = at[Block._bits(bucket, answers[-1])]
+            earlier = np.flatnonzero(repeated)
             covered[earlier] += 1
             covered[earlier + width] -= 1
             removed = np.cumsum(covered)[: len(block.words)] > 0
             n_removed, text = block.without(removed)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(block.ids, pa.int64()), pa.array(np.diff(block.before)), pa.array(n_removed), text],
+                [block.ids, pa.array(np.diff(block.before)), pa.array(n_removed), text],
                 ["doc_id", "n_words", "n_removed", "text"],
             )
 

@@ -25,6 +25,9 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _RANDOM = np.random.default_rng(20_24)
 _BYTE_VALUES = _RANDOM.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15 | 1
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 1_103_515_245
+_BYTE_RESIDUES = _RANDOM.integers(1, _PRIME, 256, np.uint64)
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -148,6 +151,31 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts] + lengths * np.uint64(0xE7037ED1A0B428DB))
 
 
+def _residues(ratio: int, size: int) -> np.ndarray:
+    """Powers of ``ratio`` modulo the prime, each from those half as far along."""
+    table = np.ones(1, np.uint64)
+    while len(table) < size:
+        table = np.r_[table, table * np.uint64(pow(ratio, len(table), _PRIME)) % np.uint64(_PRIME)]
+    return table
+
+
+def firm_hashes(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The ``span_hashes`` of the same spans, each mixed with a sum modulo a prime.
+
+    Some long words over two letters agree in every sum modulo a power of two.  Where equal
+    hashes have to mean equal words, these are the ones to use.
+    """
+    size = len(data) + 1
+    for name, ratio in ("prime up", _PRIME_BASE), ("prime down", pow(_PRIME_BASE, -1, _PRIME)):
+        if name not in _powers or len(_powers[name]) < size:
+            _powers[name] = _residues(ratio, max(size, SLICE_BYTES + 1))
+    prime = np.uint64(_PRIME)
+    sums = np.zeros(size, np.uint64)
+    np.cumsum(_BYTE_RESIDUES[data] * _powers["prime up"][: len(data)] % prime, out=sums[1:])
+    residues = (sums[ends] - sums[starts]) % prime * _powers["prime down"][starts] % prime
+    return mix(hashes * np.uint64(0x8EBC6AF09C88C6E3) + mix(residues))
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Hash of every ``width`` consecutive word hashes, built by doubling."""
     length, level, done, result = 1, words, 0, None

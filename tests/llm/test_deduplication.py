@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from brute_force import near_components, random_texts, sha256, shingle_set, without_repeats, word_texts
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from agora.llm.exact_dedup import exact_duplicates
 from agora.llm.line_dedup import remove_repeated_lines
 from agora.llm.near_dedup import connected_components, near_duplicates
-from agora.llm.substring_dedup import remove_repeated_passages
+from agora.llm.substring_dedup import Block, _pack, remove_repeated_passages
+from agora.llm.text_arrays import firm_hashes, span_hashes
 
 SCHEMA = "doc_id long, text string, sketch string, content string"
 
@@ -56,6 +58,46 @@ def test_repeated_passages(spark):
         assert (found[i]["n_words"], found[i]["n_removed"], found[i]["text"]) == (n_words, n_removed, text)
 
 
+def test_filler_in_a_third_of_all_words_is_sent_once_for_each_block(spark):
+    texts = ["- " * 400 if i % 3 == 0 else f"{' '.join(f'a{i}b{j}' for j in range(390))} - - - - -" for i in range(30)]
+    docs = documents(spark, texts)
+    found = by_id(remove_repeated_passages(docs, width=8, first_length=4))
+    for i, (n_words, n_removed, text) in enumerate(without_repeats(texts, 8)):
+        assert (found[i]["n_words"], found[i]["n_removed"], found[i]["text"]) == (n_words, n_removed, text)
+    blocks = docs.select("doc_id", "text").mapInArrow(_pack, "block long, words long, content binary").collect()
+    for block in blocks:
+        _, at, _, prints = Block(bytes(block["content"])).compare([4], 8, [], 1)
+        assert len(np.unique(prints)) == len(at) < block["words"]
+
+
+def test_documents_without_an_id_come_last(spark):
+    passage = " ".join(f"w{i}" for i in range(10))
+    rows = spark.createDataFrame([(None, passage), (7, passage), (None, None)], "doc_id long, text string")
+    found = {(r["doc_id"], r["n_words"], r["n_removed"]) for r in remove_repeated_passages(rows, 8, 4).collect()}
+    assert found == {(7, 10, 0), (None, 10, 10), (None, 0, 0)}
+
+
+def alternating_words(length):
+    """Two made-up words of a and b that agree in every sum modulo a power of two."""
+    word = "a"
+    while len(word) < length:
+        word += word.translate({97: "b", 98: "a"})
+    return word, word.translate({97: "b", 98: "a"})
+
+
+def test_different_words_have_different_firm_hashes():
+    words = alternating_words(2048)
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    starts, ends = np.array([0, 2048]), np.array([2048, 4096])
+    same = span_hashes(data, starts, ends)
+    assert same[0] == same[1]
+    firm = firm_hashes(same, data, starts, ends)
+    assert firm[0] != firm[1]
+    again = np.r_[data[:5], data[:2048]]
+    starts, ends = np.array([5]), np.array([2053])
+    assert firm_hashes(span_hashes(again, starts, ends), again, starts, ends)[0] == firm[0]
+
+
 def test_passage_width_must_be_reached_by_doubling(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), width=20, first_length=3)
