@@ -28,8 +28,8 @@ from agora.sources.storage import cut_lineage
 BUCKET_WORDS = 2_000_000
 #: Stands for a null id where documents are put in order.
 LAST_ID = (1 << 63) - 1
-#: Both hashes of a window; the second is used for windows of the full width only.
-PRINT = np.dtype([("hash", "<u8"), ("second", "<u8")])
+#: What tells windows of the full width apart within a bucket: 80 bits of two hashes.
+PRINT = np.dtype([("hash", "<u2"), ("second", "<u8")])
 _MESSAGE = "bucket long, block long, prints binary, docs array<long>, sizes array<int>"
 
 
@@ -45,15 +45,6 @@ class Block:
         self.words = span_hashes(self.texts.data, self.starts, self.ends)
         self.owner = np.repeat(np.arange(len(self.texts)), np.diff(self.before))
 
-    def _prints(self, at: np.ndarray, length: int, full: bool) -> np.ndarray:
-        """Fingerprints of the windows that start ``at``; those of the full width have 128 bits."""
-        prints = np.zeros(len(at), PRINT)
-        prints["hash"] = window_hashes(self.words, length)[at]
-        if full:
-            words = firm_hashes(self.words, self.texts.data, self.starts, self.ends)
-            prints["second"] = window_hashes(words, length)[at]
-        return prints
-
     def compare(
         self, lengths: list[int], width: int, answers: list[dict], buckets: int
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -72,20 +63,35 @@ class Block:
             at = at[self.owner[at] == self.owner[at + length - 1]]
             if repeated is not None:
                 at = at[repeated[at] & repeated[at + length // 2]]
-            prints = self._prints(at, length, length == width)
-            order = np.lexsort((prints["hash"], prints["second"])) if length == width else np.argsort(prints["hash"], kind="stable")
+            hashes = window_hashes(self.words, length)[at]
             new = np.ones(len(at) + 1, bool)
-            new[1:-1] = prints[order[1:]] != prints[order[:-1]]
-            again = ~new[:-1] if length == width else ~(new[:-1] & new[1:])
-            repeated = np.zeros(len(self.words) + 1, bool)
-            repeated[at[order[again]]] = True
-            first = np.sort(order[new[:-1]])
-            bucket = ((prints["hash"][first] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)).astype(np.int64)
-            by_bucket = np.argsort(bucket, kind="stable")
-            first, bucket = first[by_bucket], bucket[by_bucket]
+            if length < width:
+                order, second = np.argsort(hashes), None
+                hashes = hashes[order]
+                new[1:-1] = hashes[1:] != hashes[:-1]
+                known = ~(new[:-1] & new[1:])
+            else:
+                words = firm_hashes(self.words, self.texts.data, self.starts, self.ends)
+                second = window_hashes(words, length)[at]
+                order = np.lexsort((second, hashes))
+                hashes, second = hashes[order], second[order]
+                new[1:-1] = (hashes[1:] != hashes[:-1]) | (second[1:] != second[:-1])
+                known = ~new[:-1]
+            first = np.flatnonzero(new[:-1])
+            bucket = ((hashes[first] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            if length == width:  # document by document, so that each is named once for a bucket
+                by_place = np.lexsort((order[first], bucket))
+                first, bucket = first[by_place], bucket[by_place]
             if level < len(answers):
-                repeated[at[first[self._bits(bucket, answers[level])]]] = True
-        return repeated, at[first], bucket, prints[first]
+                known[first[self._bits(bucket, answers[level])]] = True
+            repeated = np.zeros(len(self.words) + 1, bool)
+            repeated[at[order[known]]] = True
+        prints = np.zeros(len(first), PRINT if second is not None else np.uint32)
+        if second is None:
+            prints[:] = hashes[first] & np.uint64(0xFFFFFFFF)
+        else:
+            prints["hash"], prints["second"] = hashes[first] & np.uint64(0xFFFF), second[first]
+        return repeated, at[order[first]], bucket, prints
 
     @staticmethod
     def _bits(bucket: np.ndarray, answer: dict[int, bytes]) -> np.ndarray:
@@ -105,7 +111,7 @@ class Block:
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each few megabytes of documents as one compressed block."""
     number = TaskContext.get().partitionId() << 33
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=3))
     for batch in batches:
         batch = batch.set_column(1, "text", batch.column(1).fill_null(""))
         for texts in slices(batch.column(1)):
@@ -136,14 +142,14 @@ def _send(blocks: DataFrame, lengths: list[int], width: int, buckets: int) -> Da
     """Fingerprints of the distinct candidate windows of the last length, one row per block and bucket.
 
     Before the last level 32 bits will do, as a false match only costs an extra
-    candidate.  The last level sends 128 bits and which documents the windows are from.
+    candidate.  The last level sends 80 bits, to which the bucket adds more as the corpus
+    grows, and which document each window is from.
     """
     last = lengths[-1] == width
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block, answers in _read(batches, len(lengths) - 1):
             _, at, bucket, prints = block.compare(lengths, width, answers, buckets)
-            prints = prints if last else (prints["hash"] >> np.uint64(32)).astype(np.uint32)
             found, first = np.unique(bucket, return_index=True)
             docs, sizes = [], []
             for a, b in zip(first, np.r_[first[1:], len(at)]) if last else ():

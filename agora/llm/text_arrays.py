@@ -170,8 +170,10 @@ def firm_hashes(hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, ends:
         if name not in _powers or len(_powers[name]) < size:
             _powers[name] = _residues(ratio, max(size, SLICE_BYTES + 1))
     prime = np.uint64(_PRIME)
+    terms = _BYTE_RESIDUES[data] * _powers["prime up"][: len(data)]
     sums = np.zeros(size, np.uint64)
-    np.cumsum(_BYTE_RESIDUES[data] * _powers["prime up"][: len(data)] % prime, out=sums[1:])
+    # As 2 ** 31 is 1 modulo the prime, upper bits can be added to the lower ones instead of dividing.
+    np.cumsum((terms & prime) + (terms >> np.uint64(31)), out=sums[1:])
     residues = (sums[ends] - sums[starts]) % prime * _powers["prime down"][starts] % prime
     return mix(hashes * np.uint64(0x8EBC6AF09C88C6E3) + mix(residues))
 
