@@ -11,7 +11,7 @@ import os
 from datetime import datetime, timezone
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -108,6 +108,39 @@ def time_to_first_reply(t: ForumTables, times: dict[str, DataFrame]) -> DataFram
     )
 
 
+def user_visits(t: ForumTables, times: dict[str, DataFrame], gap: int = 30) -> DataFrame:
+    """Each user's actions in visits: ``(user_id, started_at, ended_at, n_actions)``.
+
+    An action more than ``gap`` minutes after the one before it starts a new visit.  Actions
+    within the same stretch of ``gap`` minutes on the clock always share a visit, so they are
+    added up before the shuffle, and a user who acts all the time costs a row per stretch.
+    """
+    micros = gap * 60_000_000
+    parts = [
+        t.table(table).select("id", F.col(actor).alias("user_id")).join(times[clock], "id").select("user_id", F.unix_micros("created_at").alias("at"))
+        for table, actor, clock in ACTIONS
+    ]
+    stretches = (
+        reduce(DataFrame.union, parts)
+        .groupBy("user_id", F.expr(f"at - pmod(at, {max(micros, 1)})").alias("stretch"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count("*").alias("n"))
+        .join(_known_users(t), "user_id", "left_semi")
+    )
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    opens = F.col("first") - F.lag("last").over(in_order) > micros
+    return (
+        stretches.withColumn("opens", F.coalesce(opens, F.lit(True)).cast("int"))
+        .withColumn("visit", F.sum("opens").over(in_order))
+        .groupBy("user_id", "visit")
+        .agg(
+            F.timestamp_micros(F.min("first")).alias("started_at"),
+            F.timestamp_micros(F.max("last")).alias("ended_at"),
+            F.sum("n").alias("n_actions"),
+        )
+        .drop("visit")
+    )
+
+
 def unanswered_after_a_day(
     questions: DataFrame, question_times: DataFrame, replies: DataFrame, reply_times: DataFrame
 ) -> DataFrame:
@@ -221,3 +254,19 @@ WHERE created_at + INTERVAL 24 HOURS <= (SELECT now FROM now) AND NOT EXISTS (
   SELECT 1 FROM replies r JOIN reply_times rt ON rt.id = r.id
   WHERE r.subject_question_id = q.id AND rt.created_at <= t.created_at + INTERVAL 24 HOURS)
 """
+
+USER_VISITS_SQL = """
+WITH actions AS (
+  SELECT associated_author AS user_id, created_at FROM questions JOIN question_times USING (id)
+  UNION ALL SELECT writer, created_at FROM replies JOIN reply_times USING (id)
+  UNION ALL SELECT user_id, created_at FROM questions_like JOIN like_times USING (id)
+  UNION ALL SELECT users_id, created_at FROM question_follows JOIN follow_times USING (id)),
+marked AS (
+  SELECT *, COALESCE(created_at - LAG(created_at) OVER w > INTERVAL {gap} MINUTE, TRUE) AS opens
+  FROM actions WHERE created_at IS NOT NULL AND user_id IN (SELECT id FROM users)
+  WINDOW w AS (PARTITION BY user_id ORDER BY created_at)),
+numbered AS (
+  SELECT *, SUM(opens::INT) OVER (PARTITION BY user_id ORDER BY created_at) AS visit FROM marked)
+SELECT user_id, MIN(created_at) AS started_at, MAX(created_at) AS ended_at, COUNT(*) AS n_actions
+FROM numbered GROUP BY user_id, visit
+"""

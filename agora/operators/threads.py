@@ -212,7 +212,7 @@ def question_thread_view(t: ForumTables, question: Any) -> DataFrame:
     followed.  A writer with no users row gives null names; a writer id
     stored twice gives two rows.
     """
-    walks = reply_walks(t).select(F.col("id").alias("wid"), "chain", "depth")
+    walks = reply_depth(t).select(F.col("id").alias("wid"), "chain", "depth")
     replies = select_by_key(t.replies, "subject_question_id", question).select(
         F.col("id").alias("reply_id"), "parent_reply", "writer"
     )

@@ -350,6 +350,10 @@ def time_to_first_reply(spark: SparkSession, root: str) -> DataFrame:
     return activity.time_to_first_reply(load_tables(spark, root), _times(spark, root))
 
 
+def user_visits(spark: SparkSession, root: str, gap: int = 30) -> DataFrame:
+    return activity.user_visits(load_tables(spark, root), _times(spark, root), gap)
+
+
 def follow_digest(spark: SparkSession, root: str, since: str = DEFAULT_SINCE) -> DataFrame:
     return activity.follow_digest(load_tables(spark, root), _times(spark, root), since)
 
