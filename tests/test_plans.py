@@ -110,3 +110,14 @@ def test_big_sets_give_the_same_pairs(spark, t):
         usual = rows_of_spark(set_similarity_pairs(members, **kw))
         split = rows_of_spark(set_similarity_pairs(members, big_set=20, block=3, **kw))
         assert usual and usual == split
+
+
+def test_common_members_are_counted_by_the_smaller_set(spark):
+    """One set holds all 60 elements, and one element is in all sets; lists are split at 4 sets."""
+    from agora.operators.similarity import overlapping_pairs
+
+    sets = {0: set(range(60))} | {s: {0} | {e for e in range(1, 60) if (e * s) % 7 < 3} for s in range(1, 12)}
+    members = spark.createDataFrame([(s, e) for s in sets for e in sets[s]], "s long, e long")
+    found = sorted(map(tuple, overlapping_pairs(members, 12, block=4).collect()))
+    expected = [(a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a in sets for b in sets if a < b]
+    assert found == sorted(row for row in expected if row[4] >= 12) and len(found) < len(expected)
