@@ -3,6 +3,8 @@ and the key forms of operators agree with each other."""
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +123,20 @@ def test_common_members_are_counted_by_the_smaller_set(spark):
     found = sorted(map(tuple, overlapping_pairs(members, 12, block=4).collect()))
     expected = [(a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a in sets for b in sets if a < b]
     assert found == sorted(row for row in expected if row[4] >= 12) and len(found) < len(expected)
+
+
+def test_titles_from_few_words_leave_few_candidates(spark):
+    from agora.operators import similarity
+
+    # Made-up titles: every choice of 6 out of 10 words, so any two have words in common.
+    titles = [" ".join(words) for words in combinations("abcdefghij", 6)]
+    members = spark.createDataFrame([(title, word) for title in titles for word in title.split()], "s string, e string")
+    similar = {
+        (a, b) for a, b in combinations(sorted(titles), 2) if len(set(a.split()) & set(b.split())) >= 0.7 * len(set(a.split()) | set(b.split()))
+    }
+    found = similarity.set_similarity_pairs(members, min_jaccard=0.7)
+    assert {(r["a"], r["b"]) for r in found.collect()} == similar
+    prefix = similarity._prefix_rows(members, F.lit(2))
+    candidates = similarity._candidate_pairs(prefix, 0.7, 512)
+    # Of nearly 22,000 pairs, about half have one of their first words in common.
+    assert len(similar) <= candidates.count() < 4400
