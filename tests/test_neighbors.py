@@ -9,7 +9,7 @@ import pytest
 
 from agora.functions.text import normalize_name_text
 from agora.operators.names import similar_user_names
-from agora.operators.neighbors import like_triangles, liker_samples, user_core_numbers, user_reach
+from agora.operators.neighbors import like_triangles, liker_samples, open_triangles, user_core_numbers, user_reach
 from agora.sources.tables import load_tables, tables_from_rows
 from forum_data import data_dir, duck
 from test_graph import _graph
@@ -107,3 +107,10 @@ def test_similar_names(spark):
         if a[0] == b[0] and one_apart(a[1], b[1]) or a[1] == b[1] and one_apart(a[0], b[0])
     ]
     assert sorted(map(tuple, similar_user_names(tables_from_rows(spark, {"users": rows})).collect())) == sorted(want)
+
+
+def test_open_triangles_hold_only_ids(spark):
+    pointed = spark.createDataFrame([(1, 4), (1, 3), (1, 2), (2, 3)], "user_id long, neighbor long")
+    pairs = open_triangles(pointed)
+    assert [t for _, t in pairs.dtypes] == ["bigint"] * 3
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2, 3), (1, 2, 4), (1, 3, 4)]
