@@ -87,6 +87,12 @@ def test_liker_samples(spark):
     assert len(drawn) > 150 and max(drawn.values()) < 9 and 80 < sum(drawn) / len(drawn) < 120
 
 
+def test_likes_are_not_sorted_to_find_their_users(spark, capsys):
+    t = tables_from_rows(spark, {"users": [(1, "a", "b")], "questions_like": [(1, 1, 1)]})
+    liker_samples(t).explain()
+    assert "ShuffledHashJoin" in capsys.readouterr().out
+
+
 def test_similar_names(spark):
     names = ["Ann", "Anna", "ann ", "Hanna", "Bob", "Bo", "B", "", "An🙂", "Nan", "Aan", "Zoë", "Zoë", "Zoe", "aaaa", "aaaaa", "x" * 300, "x" * 301]
     rows = [(i, a, b) for i, (a, b) in enumerate((a, b) for a in names for b in ("Lee", "lee", "Li", "", None, "Le e"))] + [(0, "Ann", "Lee"), (0, "Ann", "Lea")]
