@@ -77,3 +77,9 @@ def test_follow_communities(spark):
     }
     found = graph.author_follow_components(tables_from_rows(spark, rows)).collect()
     assert {tuple(r) for r in found} == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (6, 6)}
+
+
+def test_likes_are_not_sorted_to_find_their_authors(spark):
+    t = tables_from_rows(spark, {"users": [(1, "a", "b")], "questions": [(1, "t", "b", 1)], "questions_like": [(1, 1, 1)]})
+    plan = graph.like_edges(t)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and plan.count("ShuffledHashJoin") == 3
